@@ -19,7 +19,10 @@ def payload_fields(col: Column | str) -> Column:
     Parsing goes through Spark's variant type, so each payload is parsed a single time, in the JVM.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    v = F.try_parse_json(raw)
+    # The variant parser stops after the first complete value; text trailing an object or array
+    # makes the payload invalid JSON.
+    complete = ~F.regexp_like(raw, F.lit(r"^\s*[\{\[]")) | F.regexp_like(raw, F.lit(r"[\}\]]\s*$"))
+    v = F.when(complete, F.try_parse_json(raw))
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
     event_kind = F.schema_of_variant(F.try_variant_get(v, "$.event", "variant"))
     event_text = F.when(is_object, F.try_variant_get(v, "$.event", "string"))
