@@ -26,9 +26,9 @@ def clean_contacts(customers: DataFrame) -> DataFrame:
     parts = F.split("email", "@", -1)
     well_formed = (
         (F.size(parts) == 2)
-        & (F.length(parts[0]) > 0)
-        & (F.length(parts[1]) > 0)
-        & F.contains(parts[1], F.lit("."))
+        & (F.length(F.get(parts, 0)) > 0)
+        & (F.length(F.get(parts, 1)) > 0)
+        & F.contains(F.get(parts, 1), F.lit("."))
     )
     status = (
         F.when(F.col("email").isNull() | (F.col("email") == ""), F.lit("missing"))

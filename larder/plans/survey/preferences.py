@@ -62,7 +62,7 @@ def recommendations(customers: DataFrame, points: DataFrame, survey: DataFrame,
         F.flatten(F.transform("__ranked", lambda r: F.array_repeat(r["tag"], reps))), 1, TOP_TAGS
     )
     prefs = top.select("customer_id", expanded.alias("__tags")).select(
-        "customer_id", *[F.col("__tags")[i].alias(f"preference{i + 1}") for i in range(TOP_TAGS)]
+        "customer_id", *[F.get("__tags", i).alias(f"preference{i + 1}") for i in range(TOP_TAGS)]
     )
     firsts = first_recipe_per_tag(tag_index(recipe)).select(
         F.col("tag").alias("preference1"), title_case(F.trim("__first")).alias("suggested_recipe")
