@@ -10,6 +10,8 @@ Nearest neighbours are found level by level with growing cubes. A point's answer
 the lower bound is the straight-line distance from the point to the block's faces, turned back
 into a great-circle distance. Points that are not certified move on to the next, coarser level;
 the last level's block covers the whole sphere, so every point ends with its exact answer.
+The inputs and each level's outcome are checkpointed, which keeps every level's plan short and
+lets the search stop as soon as no point is left.
 Rounded kilometres are ranked, with a small margin so that rounding can never reorder a site
 outside the block ahead of a certified one.
 """
@@ -24,7 +26,7 @@ from larder.operators.joins import fits_broadcast
 from larder.operators.ranking import top_k_per_group
 
 # Cube sides in metres, finest first; the last one exceeds the Earth's diameter.
-LEVELS_M = (200_000.0, 1_600_000.0, 13_000_000.0)
+LEVELS_M = (400_000.0, 3_200_000.0, 13_000_000.0)
 # Kilometres of slack between a certified k-th distance and the block bound (covers rounding).
 _ROUNDING_MARGIN_KM = 0.02
 
@@ -33,13 +35,10 @@ _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1
 
 def _with_cells(df: DataFrame, lat: str, lon: str, side: float, prefix: str) -> DataFrame:
     x, y, z = unit_xyz(lat, lon)
-    return (
-        df.withColumn(f"{prefix}x", x)
-        .withColumn(f"{prefix}y", y)
-        .withColumn(f"{prefix}z", z)
-        .withColumn(f"{prefix}cx", F.floor(F.col(f"{prefix}x") / side))
-        .withColumn(f"{prefix}cy", F.floor(F.col(f"{prefix}y") / side))
-        .withColumn(f"{prefix}cz", F.floor(F.col(f"{prefix}z") / side))
+    xyz = df.select("*", x.alias(f"{prefix}x"), y.alias(f"{prefix}y"), z.alias(f"{prefix}z"))
+    return xyz.select(
+        "*",
+        *[F.floor(F.col(f"{prefix}{a}") / side).alias(f"{prefix}c{a}") for a in ("x", "y", "z")],
     )
 
 
@@ -105,16 +104,16 @@ def nearest_sites(
     With ``tolerance > 0`` a point is accepted as soon as its candidates are within that relative
     factor of the bound, trading exactness for stopping at finer levels.
     """
-    # Both inputs are read once per level; materialise them so earlier stages are not re-run.
+    # Both inputs are read by every level: materialise them once, so that the levels share them
+    # instead of re-running the stages that produced them.
     sites = sites.select(site_id, "lat", "lon").checkpoint()
     broadcast = fits_broadcast(sites)
     remaining = points.select(F.col(point_id).alias("__pid"), "lat", "lon").checkpoint()
     results: list[DataFrame] = []
     for i, side in enumerate(levels):
         final = i == len(levels) - 1
-        pts = _with_cells(remaining, "lat", "lon", side, "__p").withColumn(
-            "__bound_km", _block_bound_km("__p", side)
-        )
+        pts = _with_cells(remaining, "lat", "lon", side, "__p")
+        pts = pts.select("*", _block_bound_km("__p", side).alias("__bound_km"))
         probes = pts.select("__pid", "lat", "lon", _neighbour_cells("__p").alias("__g")).select(
             "__pid", "lat", "lon", F.col("__g.gx").alias("gx"), F.col("__g.gy").alias("gy"), F.col("__g.gz").alias("gz")
         )
@@ -123,17 +122,17 @@ def nearest_sites(
             F.min(round_km(great_circle_m("lat", "lon", "__slat", "__slon"))).alias("__km")
         )
         best = top_k_per_group(pairs, ["__pid"], [("__km", True), ("__sid", True)], k, "__rank")
+        if final:
+            results.append(best)
+            break
         stats = best.groupBy("__pid").agg(F.count("*").alias("__n"), F.max("__km").alias("__kth"))
+        certified = (F.col("__n") >= k) & (
+            F.col("__kth") + _ROUNDING_MARGIN_KM < F.col("__bound_km") * (1.0 + tolerance)
+        )
         status = pts.select("__pid", "lat", "lon", "__bound_km").join(stats, "__pid", "left")
-        if final:
-            certified = F.lit(True)
-        else:
-            certified = (F.col("__n") >= k) & (
-                F.col("__kth") + _ROUNDING_MARGIN_KM < F.col("__bound_km") * (1.0 + tolerance)
-            )
-        status = status.withColumn("__ok", F.coalesce(certified, F.lit(False))).checkpoint()
-        done = status.where("__ok").select("__pid")
-        results.append(best.join(done, "__pid", "left_semi"))
+        # Materialise each level's outcome so that the next level's plan starts from it.
+        status = status.select("*", F.coalesce(certified, F.lit(False)).alias("__ok")).checkpoint()
+        results.append(best.join(status.where("__ok").select("__pid"), "__pid", "left_semi"))
         remaining = status.where(~F.col("__ok")).select("__pid", "lat", "lon")
         if remaining.isEmpty():
             break
