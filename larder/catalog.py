@@ -18,6 +18,7 @@ from larder.plans.orders import urgent
 from larder.plans.places import anchors, contacts, geocode, marketing, suppliers
 from larder.plans.recipes import catalog as recipes
 from larder.plans.survey import preferences
+from larder.streaming import clicklog as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +76,11 @@ QUERIES: dict[str, Query] = {
     "approx_daily_distinct_sessions": views.approx_daily_distinct_sessions,
     "approx_top_recipes": views.approx_top_recipes,
     "late_event_report": views.late_event_report,
+    # streaming and incremental
+    "click_log_stream_ingest": streams.click_log_stream_ingest,
+    "hourly_event_counts": streams.hourly_event_counts,
+    "daily_session_report_stream": streams.daily_session_report_stream,
+    "daily_report_upsert": streams.daily_report_upsert,
     # orders
     "urgent_order_top_parts": urgent.urgent_order_top_parts,
     "urgent_top_parts_all_segments": urgent.urgent_top_parts_all_segments,

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numeric import round_half_away, whole_seconds_between
-from larder.plans.clicklog.events import load_events
-from larder.sources.tables import read_table
 from larder.operators.joins import join_small
 from larder.operators.ranking import first_per_group
-from larder.plans.clicklog.events import all_events
+from larder.plans.clicklog.events import all_events, load_events
+from larder.sources.tables import read_table
 
 VISIT_GAP_SECONDS = 30 * 60
 
@@ -159,29 +158,53 @@ def gap_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_visits(load_events(spark, tables_dir))
 
 
-def daily_report(events: DataFrame, recipe: DataFrame) -> DataFrame:
-    """Per start day: sessions, mean length, mean searches per view, and the top recipe's name.
+def session_figures(events: DataFrame) -> DataFrame:
+    """Additive per-session figures of a set of distinct events: first/last time, searches, views.
 
-    Sessions join the top recipe of their start day and then every catalogue row with that id;
-    a day whose top recipe is not in the catalogue drops out.
+    Figures of disjoint event sets combine with min, max and sum, which is what lets a stream
+    keep them as per-batch increments.
     """
-    sessions = session_summary(events).withColumn("event_day", F.to_date("first_ts"))
-    counts = (
+    return events.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        F.count_if(F.col("event_type") == "search").alias("searches"),
+        F.count_if(F.col("event_type") == "view_recipe").alias("views"),
+    )
+
+
+def day_recipe_figures(events: DataFrame) -> DataFrame:
+    """Additive counts of events carrying each recipe id, per day."""
+    return (
         events.where(F.col("recipe_id").isNotNull())
         .groupBy(F.to_date("event_timestamp").alias("event_day"), "recipe_id")
         .agg(F.count("*").alias("n"))
     )
-    top = first_per_group(counts, ["event_day"], [("n", False), ("recipe_id", True)])
+
+
+def report_from_figures(sessions: DataFrame, day_recipes: DataFrame, recipe: DataFrame) -> DataFrame:
+    """The daily session report from session figures and per-day recipe counts.
+
+    Sessions join the top recipe of their start day and then every catalogue row with that id;
+    a day whose top recipe is not in the catalogue drops out.
+    """
+    spv = F.when(F.col("views") > 0, round_half_away(F.col("searches") / F.col("views")))
+    sessions = sessions.select("session_id", "first_ts", "last_ts", spv.alias("spv"), F.to_date("first_ts").alias("event_day"))
+    top = first_per_group(day_recipes, ["event_day"], [("n", False), ("recipe_id", True)])
     day_recipe = top.join(recipe.select("recipe_id", "recipe_name"), "recipe_id").select("event_day", "recipe_name")
     joined = join_small(sessions, day_recipe, "event_day")
     return joined.groupBy("event_day").agg(
         F.count("session_id").alias("total_sessions"),
         round_half_away(F.avg(whole_seconds_between("first_ts", "last_ts"))).cast("bigint").alias("average_session_length"),
-        F.avg("searches_per_view").alias("avg_search_per_recipe_per_day"),
+        F.avg("spv").alias("avg_search_per_recipe_per_day"),
         F.max("recipe_name").alias("days_top_recipe"),
     )
 
 
+def daily_report(events: DataFrame, recipe: DataFrame) -> DataFrame:
+    """Per start day: sessions, mean length, mean searches per view, and the top recipe's name."""
+    return report_from_figures(session_figures(events), day_recipe_figures(events), recipe)
+
+
 def daily_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: sessions started, mean length, mean searches per view, most viewed recipe. Latest day first."""
     raw = read_table(spark, tables_dir, "website_activity")
