@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.clicklog import events, recipes as views, sessions
 from larder.plans.orders import urgent
-from larder.plans.places import anchors, contacts, geocode, marketing, suppliers
+from larder.plans.places import anchors, contacts, depots, geocode, identity, marketing, suppliers
 from larder.plans.recipes import catalog as recipes
 from larder.plans.survey import preferences
 from larder.streaming import clicklog as streams
@@ -39,6 +39,8 @@ QUERIES: dict[str, Query] = {
     "customer_anchor_distances": anchors.customer_anchor_distances,
     "customer_contact_clean": contacts.customer_contact_clean,
     "customer_marketing_sheet": marketing.customer_marketing_sheet,
+    "customer_identity_clusters": identity.customer_identity_clusters,
+    "depot_site_kmeans": depots.depot_site_kmeans,
     # survey
     "recipe_recommendation": preferences.recipe_recommendation,
     "active_preference_counts": preferences.active_preference_counts,
@@ -76,6 +78,7 @@ QUERIES: dict[str, Query] = {
     "approx_daily_distinct_sessions": views.approx_daily_distinct_sessions,
     "approx_top_recipes": views.approx_top_recipes,
     "late_event_report": views.late_event_report,
+    "recipe_coview_pagerank": views.recipe_coview_pagerank,
     # streaming and incremental
     "click_log_stream_ingest": streams.click_log_stream_ingest,
     "hourly_event_counts": streams.hourly_event_counts,

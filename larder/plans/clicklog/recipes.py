@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.operators.graph import cooccurrence_pagerank
 from larder.operators.joins import join_small
 from larder.operators.ranking import first_per_group, top_k_per_group
 from larder.plans.clicklog.events import load_events
@@ -138,3 +139,9 @@ def late_event_report(spark: SparkSession, tables_dir: str, buckets: int = 1024)
         F.count_if(F.col("lateness") > 86400).alias("late_1d"),
         F.max("lateness").alias("max_lateness_seconds"),
     )
+
+
+def recipe_coview_pagerank(spark: SparkSession, tables_dir: str, rounds: int = 30) -> DataFrame:
+    """Recipes ranked by PageRank in the graph of recipes viewed in the same session."""
+    views = _views(load_events(spark, tables_dir)).where(F.col("session_id").isNotNull())
+    return cooccurrence_pagerank(views.select("session_id", "recipe_id"), "session_id", "recipe_id", rounds)

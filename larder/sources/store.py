@@ -56,3 +56,16 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no snapshot published under {table_root}")
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` to a new table under the shared checkpoint folder and read it back.
+
+    Iterative jobs use this instead of ``checkpoint()``: besides cutting the lineage, the table
+    read back carries statistics taken from its files, whereas a checkpoint keeps the size
+    estimate of the plan that produced it, and join estimates multiply from round to round.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/larder-tables/{name}-{_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
