@@ -5,39 +5,74 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIELDS = "event variant, recipe_id variant"
 
-def payload_fields(col: Column | str) -> Column:
-    """Parse a payload once and return ``struct<event_type, recipe_id, readable, reason>``.
 
-    * ``event_type`` / ``recipe_id``: the ``event`` and ``recipe_id`` fields as text (a JSON number
-      as its digits, a nested value as its JSON text); NULL when absent, JSON null, or when the
-      payload is not a JSON object.
+def _raw(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def complete_object(col: Column | str) -> Column:
+    """The text starts an object and nothing trails its closing brace (never NULL).
+
+    The JSON reader stops after the first complete value, so trailing text is checked here.
+    """
+    raw = _raw(col)
+    return F.coalesce(F.regexp_like(raw, F.lit(r"^\s*\{")) & F.regexp_like(raw, F.lit(r"\}\s*$")), F.lit(False))
+
+
+def parse_payload(col: Column | str) -> Column:
+    """The payload's ``event`` and ``recipe_id`` fields as variants (one parse per payload).
+
+    Select this into its own column before reading fields from it with :func:`payload_columns`:
+    Spark then parses each payload once instead of once per field.
+    """
+    return F.from_json(_raw(col), _FIELDS)
+
+
+def payload_columns(parsed: Column, whole: Column) -> tuple[Column, Column, Column]:
+    """``event_type``, ``recipe_id`` and ``readable`` from :func:`parse_payload` and :func:`complete_object`.
+
+    * ``event_type`` / ``recipe_id``: the fields of a JSON object as text (a JSON number as its
+      digits, a nested value as its JSON text); NULL when absent, JSON null, or when the payload
+      is not a complete JSON object.
     * ``readable``: the payload is a JSON object whose ``event`` field is a JSON string.
-    * ``reason``: why an unreadable payload cannot be read -- ``null``, ``empty`` (blank text),
-      ``invalid_json``, ``not_object`` or ``no_event`` -- and NULL for readable rows.
+    """
+    event = parsed["event"]
+    readable = whole & F.coalesce(F.schema_of_variant(event) == F.lit("STRING"), F.lit(False))
+    return (
+        F.when(whole, event.cast("string")).alias("event_type"),
+        F.when(whole, parsed["recipe_id"].cast("string")).alias("recipe_id"),
+        readable.alias("readable"),
+    )
+
+
+def payload_fields(col: Column | str) -> Column:
+    """``struct<event_type, recipe_id, readable>`` of a payload, as a single expression.
 
-    Parsing goes through Spark's variant type, so each payload is parsed a single time, in the JVM.
+    Convenient for small inputs; on large tables prefer :func:`parse_payload` followed by
+    :func:`payload_columns` in a second projection, which parses each payload once.
     """
-    raw = F.col(col) if isinstance(col, str) else col
-    # The variant parser stops after the first complete value; text trailing an object or array
-    # makes the payload invalid JSON.
-    complete = ~F.regexp_like(raw, F.lit(r"^\s*[\{\[]")) | F.regexp_like(raw, F.lit(r"[\}\]]\s*$"))
-    v = F.when(complete, F.try_parse_json(raw))
+    return F.struct(*payload_columns(parse_payload(col), complete_object(col)))
+
+
+def unreadable_reason(col: Column | str) -> Column:
+    """Why a payload cannot be read, or NULL when it can.
+
+    ``null``; ``empty`` (blank text); ``invalid_json``; ``not_object`` (valid JSON of another
+    kind); ``no_event`` (an object without a string ``event`` field). Meant for the rows that
+    :func:`payload_fields` marks unreadable, as it parses the payload a second time.
+    """
+    raw = _raw(col)
+    starts_whole = F.regexp_like(raw, F.lit(r"^\s*[\{\[]"))
+    closes_whole = F.regexp_like(raw, F.lit(r"[\}\]]\s*$"))
+    v = F.when(~starts_whole | closes_whole, F.try_parse_json(raw))
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
     event_kind = F.schema_of_variant(F.try_variant_get(v, "$.event", "variant"))
-    event_text = F.when(is_object, F.try_variant_get(v, "$.event", "string"))
-    recipe_text = F.when(is_object, F.try_variant_get(v, "$.recipe_id", "string"))
-    readable = (is_object & (event_kind == F.lit("STRING"))).eqNullSafe(F.lit(True))
-    reason = (
+    return (
         F.when(raw.isNull(), F.lit("null"))
         .when(F.regexp_like(raw, F.lit(r"^\s*$")), F.lit("empty"))
         .when(v.isNull(), F.lit("invalid_json"))
         .when(~is_object, F.lit("not_object"))
-        .when(~readable, F.lit("no_event"))
-    )
-    return F.struct(
-        event_text.alias("event_type"),
-        recipe_text.alias("recipe_id"),
-        readable.alias("readable"),
-        reason.alias("reason"),
+        .when(~F.coalesce(event_kind == F.lit("STRING"), F.lit(False)), F.lit("no_event"))
     )

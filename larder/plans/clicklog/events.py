@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.payload import payload_fields
+from larder.functions.payload import complete_object, parse_payload, payload_columns, unreadable_reason
 from larder.sources.store import new_run_dir, write_snapshot
 from larder.sources.tables import read_table
 
@@ -20,19 +20,12 @@ EVENT_COLUMNS = ["event_id", "session_id", "event_timestamp", "event_day", "even
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
-    """Raw rows with the payload parsed once: adds ``event_type, recipe_id, readable, reason``."""
-    return raw.select(
-        "event_id", "session_id", "event_timestamp", "event_details", payload_fields("event_details").alias("__p")
-    ).select(
-        "event_id",
-        "session_id",
-        "event_timestamp",
-        "event_details",
-        F.col("__p.event_type").alias("event_type"),
-        F.col("__p.recipe_id").alias("recipe_id"),
-        F.col("__p.readable").alias("readable"),
-        F.col("__p.reason").alias("reason"),
+    """Raw rows with the payload parsed once: adds ``event_type, recipe_id, readable``."""
+    cols = ["event_id", "session_id", "event_timestamp", "event_details"]
+    parsed = raw.select(
+        *cols, parse_payload("event_details").alias("__j"), complete_object("event_details").alias("__whole")
     )
+    return parsed.select(*cols, *payload_columns(F.col("__j"), F.col("__whole")))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -58,7 +51,7 @@ def all_events(raw: DataFrame) -> DataFrame:
 def invalid_payloads(raw: DataFrame) -> DataFrame:
     """Raw rows (repeats kept) whose payload cannot be read, with the reason."""
     return parse_events(raw).where(~F.col("readable")).select(
-        "event_id", "session_id", "event_timestamp", "event_details", "reason"
+        "event_id", "session_id", "event_timestamp", "event_details", unreadable_reason("event_details").alias("reason")
     )
 
 

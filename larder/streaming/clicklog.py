@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.functions.payload import unreadable_reason
 from larder.plans.clicklog.events import EVENT_COLUMNS, EVENT_KEY, parse_events
 from larder.plans.clicklog.sessions import day_recipe_figures, report_from_figures, session_figures
 from larder.sources.store import new_run_dir, write_snapshot
@@ -124,7 +125,12 @@ class ClickLogState:
             keyed.unpersist()
             if not self._has_batch("quarantine", batch_id):
                 bad = parsed.where(~F.col("readable")).select(
-                    "event_id", "session_id", "event_timestamp", "event_details", "reason", F.lit(batch_id).alias("batch_id")
+                    "event_id",
+                    "session_id",
+                    "event_timestamp",
+                    "event_details",
+                    unreadable_reason("event_details").alias("reason"),
+                    F.lit(batch_id).alias("batch_id"),
                 )
                 self._append("quarantine", bad)
         finally:

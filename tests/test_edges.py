@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M, great_circle_m, round_km
 from larder.functions.numeric import round_half_away, whole_seconds_between
-from larder.functions.payload import payload_fields
+from larder.functions.payload import payload_fields, unreadable_reason
 from larder.functions.text import title_case
 from larder.operators.spatial import nearest_sites, pairs_within
 from larder.plans.clicklog.sessions import split_visits
@@ -58,11 +58,13 @@ def test_payload_reasons(spark):
         ('{"event":"view_recipe","recipe_id":"1000', None, None, False, "invalid_json"),
         ('{"event":"search"} trailing', None, None, False, "invalid_json"),
         ("[1, 2]", None, None, False, "not_object"),
+        ('"text"', None, None, False, "not_object"),
         ('{"recipe_id":"3"}', None, "3", False, "no_event"),
         ('{"event":5}', "5", None, False, "no_event"),
+        ('{"event":null}', None, None, False, "no_event"),
     ]
     df = spark.createDataFrame([(r[0],) for r in rows], "s string")
-    got = [tuple(r["p"]) for r in df.select(payload_fields("s").alias("p")).collect()]
+    got = [tuple(r["p"]) + (r["reason"],) for r in df.select(payload_fields("s").alias("p"), unreadable_reason("s").alias("reason")).collect()]
     assert got == [r[1:] for r in rows]
 
 
