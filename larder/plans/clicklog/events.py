@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.payload import complete_object, parse_payload, payload_columns, unreadable_reason
+from larder.operators.partitions import spread_if_narrow
 from larder.sources.store import new_run_dir, write_snapshot
 from larder.sources.tables import read_table
 
@@ -22,7 +23,7 @@ EVENT_COLUMNS = ["event_id", "session_id", "event_timestamp", "event_day", "even
 def parse_events(raw: DataFrame) -> DataFrame:
     """Raw rows with the payload parsed once: adds ``event_type, recipe_id, readable``."""
     cols = ["event_id", "session_id", "event_timestamp", "event_details"]
-    parsed = raw.select(
+    parsed = spread_if_narrow(raw).select(
         *cols, parse_payload("event_details").alias("__j"), complete_object("event_details").alias("__whole")
     )
     return parsed.select(*cols, *payload_columns(F.col("__j"), F.col("__whole")))
@@ -30,13 +31,10 @@ def parse_events(raw: DataFrame) -> DataFrame:
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Distinct readable events with their day: the event table of the click log."""
-    parsed = parse_events(raw).where("readable")
-    return (
-        parsed.select(*EVENT_KEY)
-        .distinct()
-        .withColumn("event_day", F.to_date("event_timestamp"))
-        .select(*EVENT_COLUMNS)
-    )
+    # Readability is aggregated with the deduplication rather than filtered before it: a filter
+    # on parsed fields would be pushed down to the scan and parse every payload a second time.
+    keyed = parse_events(raw).groupBy(*EVENT_KEY).agg(F.max("readable").alias("__readable"))
+    return keyed.where("__readable").withColumn("event_day", F.to_date("event_timestamp")).select(*EVENT_COLUMNS)
 
 
 def all_events(raw: DataFrame) -> DataFrame:

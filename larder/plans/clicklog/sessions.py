@@ -117,34 +117,43 @@ def split_visits(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
     """Split sessions into visits at gaps longer than ``gap_seconds``.
 
     Events are cut into (session, hour) chunks so that one very large session is processed by
-    many tasks: gaps are found inside each chunk with a window, each chunk's first event is
-    compared with the previous chunk's last event (a window over one summary row per chunk),
-    and visit numbers are offset by the visits started in earlier chunks.
+    many tasks. Inside a chunk a window finds the gaps; one summary row per chunk (first and
+    last time, gaps inside) then goes through a window per session, which decides whether the
+    chunk's first event opens a visit and how many visits earlier chunks opened. One join
+    brings that back to the events, and visits are numbered from it.
     """
-    ts = events.where(F.col("session_id").isNotNull()).groupBy("session_id", "event_timestamp").agg(
-        F.count("*").alias("n")
+    gap_us = gap_seconds * 1_000_000
+
+    def long_gap(prev, cur):
+        return F.timestamp_diff("MICROSECOND", prev, cur) > gap_us
+
+    ts = (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id", F.date_trunc("hour", "event_timestamp").alias("chunk"), "event_timestamp")
+        .agg(F.count("*").alias("n"))
     )
-    ts = ts.withColumn("chunk", F.date_trunc("hour", "event_timestamp"))
     in_chunk = Window.partitionBy("session_id", "chunk").orderBy("event_timestamp")
     ts = ts.withColumn("prev_ts", F.lag("event_timestamp").over(in_chunk))
+    ts = ts.withColumn("inner_start", (F.col("prev_ts").isNotNull() & long_gap(F.col("prev_ts"), F.col("event_timestamp"))).cast("int"))
 
     chunks = ts.groupBy("session_id", "chunk").agg(
-        F.min("event_timestamp").alias("c_first"), F.max("event_timestamp").alias("c_last")
+        F.min("event_timestamp").alias("c_first"),
+        F.max("event_timestamp").alias("c_last"),
+        F.sum("inner_start").alias("c_inner"),
     )
     by_chunk = Window.partitionBy("session_id").orderBy("chunk")
-    chunks = chunks.withColumn("before_last", F.lag("c_last").over(by_chunk))
-
-    ts = ts.join(chunks.select("session_id", "chunk", "before_last"), ["session_id", "chunk"])
-    prev = F.coalesce("prev_ts", "before_last")
-    starts = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("event_timestamp")) > gap_seconds * 1_000_000)
-    ts = ts.withColumn("is_start", starts.cast("int"))
-
-    starts_per_chunk = ts.groupBy("session_id", "chunk").agg(F.sum("is_start").alias("c_starts"))
-    offsets = starts_per_chunk.withColumn(
-        "offset", F.coalesce(F.sum("c_starts").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    ts = ts.join(offsets.select("session_id", "chunk", "offset"), ["session_id", "chunk"])
-    running = F.sum("is_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.lag("c_last").over(by_chunk)
+    chunks = chunks.withColumn("first_start", (before.isNull() | long_gap(before, F.col("c_first"))).cast("int"))
+    chunks = chunks.withColumn(
+        "offset",
+        F.coalesce(
+            F.sum(F.col("first_start") + F.col("c_inner")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    ts = ts.join(chunks.select("session_id", "chunk", "first_start", "offset"), ["session_id", "chunk"])
+    is_start = F.when(F.col("prev_ts").isNull(), F.col("first_start")).otherwise(F.col("inner_start"))
+    running = F.sum(is_start).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ts = ts.withColumn("visit_no", (F.col("offset") + running).cast("int"))
     return ts.groupBy("session_id", "visit_no").agg(
         F.min("event_timestamp").alias("start_ts"),
