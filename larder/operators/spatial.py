@@ -30,8 +30,6 @@ LEVELS_M = (400_000.0, 3_200_000.0, 13_000_000.0)
 # Kilometres of slack between a certified k-th distance and the block bound (covers rounding).
 _ROUNDING_MARGIN_KM = 0.02
 
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-
 
 def _with_cells(df: DataFrame, lat: str, lon: str, side: float, prefix: str) -> DataFrame:
     x, y, z = unit_xyz(lat, lon)
@@ -42,16 +40,13 @@ def _with_cells(df: DataFrame, lat: str, lon: str, side: float, prefix: str) ->
     )
 
 
-def _neighbour_cells(prefix: str) -> F.Column:
-    cells = [
-        F.struct(
-            (F.col(f"{prefix}cx") + dx).alias("gx"),
-            (F.col(f"{prefix}cy") + dy).alias("gy"),
-            (F.col(f"{prefix}cz") + dz).alias("gz"),
-        )
-        for dx, dy, dz in _OFFSETS
-    ]
-    return F.explode(F.array(*cells))
+def _probe_cells(pts: DataFrame, prefix: str) -> DataFrame:
+    """Each point repeated for the 27 cubes around (and including) its own: columns ``gx, gy, gz``."""
+    out = pts.select("__pid", "lat", "lon", f"{prefix}cx", f"{prefix}cy", f"{prefix}cz")
+    for axis in ("x", "y", "z"):
+        c = F.col(f"{prefix}c{axis}")
+        out = out.select("*", F.explode(F.sequence(c - 1, c + 1)).alias(f"g{axis}"))
+    return out.select("__pid", "lat", "lon", "gx", "gy", "gz")
 
 
 def _block_bound_km(prefix: str, side: float) -> F.Column:
@@ -114,9 +109,7 @@ def nearest_sites(
         final = i == len(levels) - 1
         pts = _with_cells(remaining, "lat", "lon", side, "__p")
         pts = pts.select("*", _block_bound_km("__p", side).alias("__bound_km"))
-        probes = pts.select("__pid", "lat", "lon", _neighbour_cells("__p").alias("__g")).select(
-            "__pid", "lat", "lon", F.col("__g.gx").alias("gx"), F.col("__g.gy").alias("gy"), F.col("__g.gz").alias("gz")
-        )
+        probes = _probe_cells(pts, "__p")
         cand = probes.join(_site_cells(sites, site_id, side, broadcast), ["gx", "gy", "gz"])
         pairs = cand.groupBy("__pid", "__sid").agg(
             F.min(round_km(great_circle_m("lat", "lon", "__slat", "__slon"))).alias("__km")
@@ -130,10 +123,12 @@ def nearest_sites(
             F.col("__kth") + _ROUNDING_MARGIN_KM < F.col("__bound_km") * (1.0 + tolerance)
         )
         status = pts.select("__pid", "lat", "lon", "__bound_km").join(stats, "__pid", "left")
-        # Materialise each level's outcome so that the next level's plan starts from it.
-        status = status.select("*", F.coalesce(certified, F.lit(False)).alias("__ok")).checkpoint()
-        results.append(best.join(status.where("__ok").select("__pid"), "__pid", "left_semi"))
-        remaining = status.where(~F.col("__ok")).select("__pid", "lat", "lon")
+        status = status.select("__pid", "lat", "lon", F.coalesce(certified, F.lit(False)).alias("__ok"))
+        # One table per level holds the verdict and the candidates, so later levels and the final
+        # union read it instead of repeating this level's search.
+        level = status.join(best, "__pid", "left").checkpoint()
+        results.append(level.where(F.col("__ok") & F.col("__sid").isNotNull()).select("__pid", "__rank", "__sid", "__km"))
+        remaining = level.where(~F.col("__ok")).select("__pid", "lat", "lon").distinct()
         if remaining.isEmpty():
             break
     out = results[0]
@@ -158,9 +153,7 @@ def pairs_within(
     side = float(radius_m)
     broadcast = fits_broadcast(sites)
     pts = _with_cells(points.select(F.col(point_id).alias("__pid"), "lat", "lon"), "lat", "lon", side, "__p")
-    probes = pts.select("__pid", "lat", "lon", _neighbour_cells("__p").alias("__g")).select(
-        "__pid", "lat", "lon", F.col("__g.gx").alias("gx"), F.col("__g.gy").alias("gy"), F.col("__g.gz").alias("gz")
-    )
+    probes = _probe_cells(pts, "__p")
     cand = probes.join(_site_cells(sites, site_id, side, broadcast), ["gx", "gy", "gz"])
     dist = great_circle_m("lat", "lon", "__slat", "__slon")
     return cand.select(

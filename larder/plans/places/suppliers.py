@@ -31,7 +31,8 @@ def place_supplier_candidates(customer_points: DataFrame, supplier_points: DataF
     last; they are added from short id lists (at most ``k`` ids) rather than searched.
     """
     places = customer_points.select("city_id", "lat", "lon").distinct()
-    sites = supplier_points.where(_has_coords(supplier_points)).select("supplier_id", "lat", "lon")
+    supplier_points = supplier_points.select("supplier_id", "lat", "lon").checkpoint()
+    sites = supplier_points.where(_has_coords(supplier_points))
     found = nearest_sites(places.where(_has_coords(places)), sites, k, "city_id", "supplier_id", tolerance)
     found = found.select("city_id", "supplier_id", "distance_km")
 
