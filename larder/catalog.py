@@ -30,6 +30,7 @@ QUERIES: dict[str, Query] = {
     "supplier_service_load": suppliers.supplier_service_load,
     "customers_within_radius": suppliers.customers_within_radius,
     "state_coverage_report": suppliers.state_coverage_report,
+    "supplier_reach_bands": suppliers.supplier_reach_bands,
     "dedupe_places": geocode.places_query,
     "geocoded_customers": geocode.geocoded_customers,
     "unmatched_customer_addresses": geocode.unmatched_customer_addresses,
@@ -67,6 +68,7 @@ QUERIES: dict[str, Query] = {
     "recipe_view_funnel_daily": sessions.recipe_view_funnel_daily,
     "session_recipe_paths": sessions.session_recipe_paths,
     "gap_visits": sessions.gap_visits,
+    "visit_daily_summary": sessions.visit_daily_summary,
     "daily_session_report": sessions.daily_session_report,
     "daily_top_recipe": views.daily_top_recipe,
     "daily_recipe_views": views.daily_recipe_views,

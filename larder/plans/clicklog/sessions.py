@@ -219,3 +219,13 @@ def daily_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "website_activity")
     report = daily_report(all_events(raw), read_table(spark, tables_dir, "recipe"))
     return report.orderBy(F.col("event_day").desc())
+
+
+def visit_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of visit start: visits (sessions split at 30-minute gaps), mean length, events per visit."""
+    visits = split_visits(load_events(spark, tables_dir))
+    return visits.groupBy(F.to_date("start_ts").alias("event_day")).agg(
+        F.count("*").alias("visits"),
+        round_half_away(F.avg(whole_seconds_between("start_ts", "end_ts"))).cast("bigint").alias("average_visit_seconds"),
+        F.avg("events").alias("events_per_visit"),
+    )

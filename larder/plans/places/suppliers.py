@@ -181,3 +181,28 @@ def state_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("suppliers", F.lit(0)).cast("bigint").alias("suppliers"),
         "avg_nearest_km",
     )
+
+
+REACH_BANDS_KM = (100, 250, 500)
+
+
+def supplier_reach_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per geocoded customer: how many geocoded suppliers lie within 100, 250 and 500 km.
+
+    A measure of how much choice of supplier each customer has, to size regional supply. The
+    radius search runs once per place at the widest band; the counts are split by band after.
+    """
+    _, cpoints, _, spoints = _inputs(spark, tables_dir)
+    places = cpoints.where(_has_coords(cpoints)).select("city_id", "lat", "lon").distinct()
+    sites = spoints.where(_has_coords(spoints)).select("supplier_id", "lat", "lon")
+    widest = max(REACH_BANDS_KM) * 1000.0
+    near = pairs_within(places, sites, widest, "city_id", "supplier_id")
+    per_place = near.groupBy("city_id", "supplier_id").agg(F.min("distance_m").alias("d"))
+    links = cpoints.select("customer_id", "city_id").distinct()
+    per_customer = join_small(links, per_place, "city_id").groupBy("customer_id", "supplier_id").agg(F.min("d").alias("d"))
+    counts = per_customer.groupBy("customer_id").agg(
+        *[F.count_if(F.col("d") <= km * 1000.0).alias(f"suppliers_{km}km") for km in REACH_BANDS_KM]
+    )
+    return cpoints.select("customer_id").distinct().join(counts, "customer_id", "left").select(
+        "customer_id", *[F.coalesce(f"suppliers_{km}km", F.lit(0)).cast("bigint").alias(f"suppliers_{km}km") for km in REACH_BANDS_KM]
+    )
