@@ -74,7 +74,9 @@ def customer_supplier_ranks(customer_points: DataFrame, supplier_points: DataFra
 def _inputs(spark: SparkSession, tables_dir: str):
     places = dedupe_places(read_table(spark, tables_dir, "us_cities"))
     customers = read_table(spark, tables_dir, "customer_data")
-    cpoints = geocode_customers(customers, read_table(spark, tables_dir, "customer_address"), places)
+    # Customer points feed the search, the join back to customers and the reports; materialise
+    # them once rather than re-running the normalisation and the place join for each use.
+    cpoints = geocode_customers(customers, read_table(spark, tables_dir, "customer_address"), places).checkpoint()
     suppliers = read_table(spark, tables_dir, "supplier_info")
     spoints = geocode_suppliers(suppliers, places)
     return customers, cpoints, suppliers, spoints
