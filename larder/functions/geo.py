@@ -44,3 +44,14 @@ def unit_xyz(lat, lon) -> tuple[Column, Column, Column]:
     phi, lmb = F.radians(_c(lat)), F.radians(_c(lon))
     r = F.lit(EARTH_RADIUS_M)
     return r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi)
+
+
+def make_point(lon, lat) -> Column:
+    """A point as ``struct<lon, lat>`` (longitude first), the layout of ``us_cities.geo_location``."""
+    return F.struct(_c(lon).cast("double").alias("lon"), _c(lat).cast("double").alias("lat"))
+
+
+def point_distance_m(p, q) -> Column:
+    """Great-circle metres between two ``struct<lon, lat>`` points; NULL if either is missing."""
+    p, q = _c(p), _c(q)
+    return great_circle_m(p["lat"], p["lon"], q["lat"], q["lon"])
