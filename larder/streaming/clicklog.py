@@ -86,11 +86,9 @@ class ClickLogState:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        if _path_exists(self.spark, f"{self.path(name)}/_SUCCESS") or _path_exists(self.spark, self.path(name)):
-            try:
-                return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
-            except Exception:
-                pass
+        """A state table, or an empty one with its schema before the first batch wrote it."""
+        if _path_exists(self.spark, self.path(name)):
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
         return self.spark.createDataFrame([], _SCHEMAS[name])
 
     def _has_batch(self, name: str, batch_id: int) -> bool:
@@ -239,7 +237,6 @@ def daily_report_upsert(spark: SparkSession, tables_dir: str, slice_rows: int =
     """
     run = new_run_dir(spark, "daily_report_upsert")
     raw = read_table(spark, tables_dir, "website_activity").withColumn("__pos", F.monotonically_increasing_id())
-    ordered = raw.select("__pos").orderBy("__pos")
     total = raw.count()
     recipe = read_table(spark, tables_dir, "recipe")
     path = None
@@ -247,7 +244,9 @@ def daily_report_upsert(spark: SparkSession, tables_dir: str, slice_rows: int =
     if slices == 1:
         path = upsert_daily_report(spark, raw.drop("__pos"), 0, f"{run}/state", recipe, f"{run}/report")
     else:
-        cuts = ordered.select(F.percentile_approx("__pos", [i / slices for i in range(1, slices)], 100000).alias("q")).first()["q"]
+        # Approximate cut points are enough: the slices stay contiguous and together cover every row.
+        fractions = [i / slices for i in range(1, slices)]
+        cuts = raw.select(F.percentile_approx("__pos", fractions, 100000).alias("q")).first()["q"]
         bounds = [None, *cuts, None]
         for i in range(slices):
             part = raw
