@@ -20,7 +20,7 @@ from larder.sources.tables import read_table
 RADIUS_M = 50_000.0
 
 
-def _has_coords(df: DataFrame) -> F.Column:
+def _has_coords() -> F.Column:
     return F.col("lat").isNotNull() & F.col("lon").isNotNull()
 
 
@@ -32,12 +32,12 @@ def place_supplier_candidates(customer_points: DataFrame, supplier_points: DataF
     """
     places = customer_points.select("city_id", "lat", "lon").distinct()
     supplier_points = supplier_points.select("supplier_id", "lat", "lon").checkpoint()
-    sites = supplier_points.where(_has_coords(supplier_points))
-    found = nearest_sites(places.where(_has_coords(places)), sites, k, "city_id", "supplier_id", tolerance)
+    sites = supplier_points.where(_has_coords())
+    found = nearest_sites(places.where(_has_coords()), sites, k, "city_id", "supplier_id", tolerance)
     found = found.select("city_id", "supplier_id", "distance_km")
 
     by_supplier = supplier_points.groupBy("supplier_id").agg(
-        F.max(_has_coords(supplier_points)).alias("__placed")
+        F.max(_has_coords()).alias("__placed")
     )
     lowest = by_supplier.orderBy("supplier_id").limit(k).withColumn("__list", F.lit("first"))
     unplaced = by_supplier.where(~F.col("__placed")).orderBy("supplier_id").limit(k).withColumn("__list", F.lit("unplaced"))
@@ -51,8 +51,8 @@ def place_supplier_candidates(customer_points: DataFrame, supplier_points: DataF
             "city_id", F.explode(arr).alias("supplier_id"), F.lit(None).cast("double").alias("distance_km")
         )
 
-    fill_placed = with_ids(places.where(_has_coords(places)), unplaced_ids)
-    fill_unplaced = with_ids(places.where(~_has_coords(places)), first_ids)
+    fill_placed = with_ids(places.where(_has_coords()), unplaced_ids)
+    fill_unplaced = with_ids(places.where(~_has_coords()), first_ids)
     return found.unionByName(fill_placed).unionByName(fill_unplaced)
 
 
@@ -138,8 +138,8 @@ def supplier_service_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_within_radius(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """For every geocoded supplier, the number of distinct geocoded customers within 50 km."""
     _, cpoints, _, spoints = _inputs(spark, tables_dir)
-    places = cpoints.where(_has_coords(cpoints)).select("city_id", "lat", "lon").distinct()
-    sites = spoints.where(_has_coords(spoints)).select("supplier_id", "lat", "lon")
+    places = cpoints.where(_has_coords()).select("city_id", "lat", "lon").distinct()
+    sites = spoints.where(_has_coords()).select("supplier_id", "lat", "lon")
     near = pairs_within(places, sites, radius_m, "city_id", "supplier_id").select("city_id", "supplier_id").distinct()
     links = cpoints.select("customer_id", "city_id").distinct()
     counts = (
@@ -195,8 +195,8 @@ def supplier_reach_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     radius search runs once per place at the widest band; the counts are split by band after.
     """
     _, cpoints, _, spoints = _inputs(spark, tables_dir)
-    places = cpoints.where(_has_coords(cpoints)).select("city_id", "lat", "lon").distinct()
-    sites = spoints.where(_has_coords(spoints)).select("supplier_id", "lat", "lon")
+    places = cpoints.where(_has_coords()).select("city_id", "lat", "lon").distinct()
+    sites = spoints.where(_has_coords()).select("supplier_id", "lat", "lon")
     widest = max(REACH_BANDS_KM) * 1000.0
     near = pairs_within(places, sites, widest, "city_id", "supplier_id")
     per_place = near.groupBy("city_id", "supplier_id").agg(F.min("distance_m").alias("d"))
