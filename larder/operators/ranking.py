@@ -57,6 +57,19 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     )
 
 
+def rank_columns(rank_col: str, columns: dict[str, str], k: int) -> list[Column]:
+    """Aggregate expressions spreading ranks 1..k into column groups.
+
+    ``columns`` maps an output pattern containing ``{n}`` to the source column, for example
+    ``{"part_{n}_key": "l_partkey"}``; use inside a ``groupBy(...).agg(...)``.
+    """
+    return [
+        F.max(F.when(F.col(rank_col) == n, F.col(source))).alias(pattern.format(n=n))
+        for n in range(1, k + 1)
+        for pattern, source in columns.items()
+    ]
+
+
 def ranks_to_columns(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,13 +77,6 @@ def ranks_to_columns(
     columns: dict[str, str],
     k: int,
 ) -> DataFrame:
-    """Spread ranked rows into column groups: ``{output_prefix_pattern: source_column}``.
-
-    ``columns`` maps an output pattern containing ``{n}`` to the source column, for example
-    ``{"part_{n}_key": "l_partkey"}``. One aggregation replaces a self-join per rank.
-    """
-    aggs = []
-    for n in range(1, k + 1):
-        for pattern, source in columns.items():
-            aggs.append(F.max(F.when(F.col(rank_col) == n, F.col(source))).alias(pattern.format(n=n)))
-    return df.groupBy(*keys).agg(*aggs)
+    """Spread ranked rows into column groups, one row per key: a single aggregation replaces a
+    self-join per rank."""
+    return df.groupBy(*keys).agg(*rank_columns(rank_col, columns, k))

@@ -183,11 +183,12 @@ def session_figures(events: DataFrame) -> DataFrame:
 
 def day_recipe_figures(events: DataFrame) -> DataFrame:
     """Additive counts of events carrying each recipe id, per day."""
-    return (
-        events.where(F.col("recipe_id").isNotNull())
-        .groupBy(F.to_date("event_timestamp").alias("event_day"), "recipe_id")
-        .agg(F.count("*").alias("n"))
+    # Counting the non-NULL ids and dropping empty groups afterwards keeps the filter above the
+    # aggregate, so this branch and the session branch share one deduplication of the events.
+    counts = events.groupBy(F.to_date("event_timestamp").alias("event_day"), "recipe_id").agg(
+        F.count("recipe_id").alias("n")
     )
+    return counts.where(F.col("n") > 0)
 
 
 def report_from_figures(sessions: DataFrame, day_recipes: DataFrame, recipe: DataFrame) -> DataFrame:

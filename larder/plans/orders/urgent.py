@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.ranking import ranks_to_columns, top_k_per_group
+from larder.operators.ranking import rank_columns, top_k_per_group
 from larder.sources.tables import read_table
 
 URGENT = "1-URGENT"
@@ -44,15 +44,12 @@ def ranked_lines(orders_sel: DataFrame, lineitem: DataFrame, k: int = TOP_LINES)
 
 
 def summarise_top_lines(ranked: DataFrame, k: int = TOP_LINES, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per customer with exactly ``k`` ranked lines: dates, order list, total, and k column groups."""
+    """One row per customer with exactly ``k`` ranked lines: dates, order list, total, and k column groups.
+
+    A single aggregation produces every column, replacing a self-join per rank.
+    """
     keys = ["o_custkey", *extra_keys]
-    wide = ranks_to_columns(
-        ranked,
-        keys,
-        "price_rank",
-        {"part_{n}_key": "l_partkey", "part_{n}_quantity": "l_quantity", "part_{n}_total_spent": "l_extendedprice"},
-        k,
-    )
+    spread = {"part_{n}_key": "l_partkey", "part_{n}_quantity": "l_quantity", "part_{n}_total_spent": "l_extendedprice"}
     summary = ranked.groupBy(*keys).agg(
         F.count("*").alias("__lines"),
         F.max(F.to_date("o_orderdate")).alias("last_order_date"),
@@ -64,10 +61,10 @@ def summarise_top_lines(ranked: DataFrame, k: int = TOP_LINES, extra_keys: tuple
             ", ",
         ).alias("order_numbers"),
         F.sum(F.col("l_extendedprice").cast("decimal(18,2)")).cast("double").alias("total_spent"),
+        *rank_columns("price_rank", spread, k),
     )
-    out = summary.where(F.col("__lines") == k).join(wide, keys)
     parts = [f"part_{n}_{c}" for n in range(1, k + 1) for c in ("key", "quantity", "total_spent")]
-    return out.select(*keys, "last_order_date", "order_numbers", "total_spent", *parts)
+    return summary.where(F.col("__lines") == k).select(*keys, "last_order_date", "order_numbers", "total_spent", *parts)
 
 
 def _tables(spark: SparkSession, tables_dir: str):

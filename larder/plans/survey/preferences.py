@@ -45,30 +45,40 @@ def customer_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("customer_id", F.col("rank").cast("int").alias("rank"), "tag")
 
 
-def recommendations(customers: DataFrame, points: DataFrame, survey: DataFrame, tags: DataFrame, recipe: DataFrame) -> DataFrame:
+def recommendations(points: DataFrame, survey: DataFrame, tags: DataFrame, recipe: DataFrame) -> DataFrame:
     """Customers in a known place with their first three tags and a recipe for the first one.
 
     Every matched (address, place) pair of a customer repeats their survey answers, so a
     customer matched twice sees each tag twice. Rather than joining survey rows to every pair,
     the customer's sorted top three are expanded by the number of pairs and cut to three again,
-    which gives the same list.
+    which gives the same list. Customer fields come with the matched pairs (one customer_data
+    row per customer), so the customer table is read once.
     """
-    pairs = points.groupBy("customer_id").agg(F.count("*").alias("__pairs"))
-    ranked = ranked_tags(survey.join(pairs.select("customer_id"), "customer_id", "left_semi"), tags)
+    pairs = points.groupBy("customer_id").agg(
+        F.count("*").alias("__pairs"),
+        F.min("first_name").alias("first_name"),
+        F.min("last_name").alias("last_name"),
+        F.min("email").alias("email"),
+    )
+    ranked = ranked_tags(survey, tags)
     top = ranked.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("rank", "tag"))).alias("__ranked"))
     top = top.join(pairs, "customer_id")
     reps = F.least(F.col("__pairs"), F.lit(TOP_TAGS)).cast("int")
     expanded = F.slice(
         F.flatten(F.transform("__ranked", lambda r: F.array_repeat(r["tag"], reps))), 1, TOP_TAGS
     )
-    prefs = top.select("customer_id", expanded.alias("__tags")).select(
-        "customer_id", *[F.get("__tags", i).alias(f"preference{i + 1}") for i in range(TOP_TAGS)]
+    prefs = top.select("customer_id", "first_name", "last_name", "email", expanded.alias("__tags")).select(
+        "customer_id",
+        "first_name",
+        "last_name",
+        "email",
+        *[F.get("__tags", i).alias(f"preference{i + 1}") for i in range(TOP_TAGS)],
     )
     firsts = first_recipe_per_tag(tag_index(recipe)).select(
         F.col("tag").alias("preference1"), title_case(F.trim("__first")).alias("suggested_recipe")
     )
     out = join_small(prefs, firsts, "preference1", "left")
-    return out.join(customers.select("customer_id", "first_name", "last_name", "email"), "customer_id").select(
+    return out.select(
         "customer_id", "first_name", "last_name", "email", "preference1", "preference2", "preference3", "suggested_recipe"
     )
 
@@ -78,7 +88,6 @@ def recommendation_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     places = dedupe_places(read_table(spark, tables_dir, "us_cities"))
     points = geocode_customers(customers, read_table(spark, tables_dir, "customer_address"), places)
     return recommendations(
-        customers,
         points,
         read_table(spark, tables_dir, "customer_survey"),
         read_table(spark, tables_dir, "recipe_tags"),
