@@ -71,3 +71,36 @@ def test_recommendation_repeats_tags_per_matched_place(spark):
         1: ("quick", "quick", "vegan", "Zesty Vegan Bowl"),
         2: ("vegan", None, None, "Zesty Vegan Bowl"),
     }
+
+
+def test_nearest_supplier_with_places_lacking_coordinates(spark):
+    from larder.plans.places.suppliers import nearest_supplier, supplier_k_nearest
+
+    folder = tempfile.mkdtemp(prefix="larder-small-")
+    # Names, e-mails and places below are made up for the test.
+    _write(spark, folder, "customer_data", [(1, "Ann", "Lee", "a@example.com"), (2, "Bo", "Ng", "b@example.com"), (3, "Cy", "Oh", "c@example.com")])
+    _write(spark, folder, "customer_address", [(1, "Nowhere", "KS"), (2, "Gary", "IN"), (3, "Atlantis", "ZZ")])
+    _write(
+        spark,
+        folder,
+        "us_cities",
+        [
+            (1, "GARY", "IN", "Lake", 41.59, -87.35, None),
+            (2, "NOWHERE", "KS", "Void", None, None, None),
+            (3, "CHICAGO", "IL", "Cook", 41.88, -87.63, None),
+        ],
+    )
+    _write(
+        spark,
+        folder,
+        "supplier_info",
+        [(7, "North", "Chicago", "IL"), (5, "Hidden", "Nowhere", "KS"), (9, "Lost", "chicago", "IL")],
+    )
+    got = {r["customer_id"]: (r["supplier_id"], r["distance_km"]) for r in nearest_supplier(spark, folder).collect()}
+    # Customer 1's place has no coordinates: every distance is NULL and the lowest id wins.
+    # Customer 2 is placed: the supplier with coordinates wins; customer 3 matches no place.
+    assert got[1] == (5, None)
+    assert got[2][0] == 7 and 39.0 < got[2][1] < 40.0
+    assert set(got) == {1, 2}
+    ranks = sorted((r["customer_id"], r["rank"], r["supplier_id"], r["distance_km"]) for r in supplier_k_nearest(spark, folder).collect() if r["customer_id"] == 2)
+    assert [(c, k, s) for c, k, s, _ in ranks] == [(2, 1, 7), (2, 2, 5)] and ranks[1][3] is None
