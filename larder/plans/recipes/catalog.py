@@ -18,8 +18,8 @@ _VALID_LIST_SCHEMAS = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 
 def tag_list_valid(col: str = "tag_list") -> Column:
-    """True when the text is a JSON array of strings (the empty array included)."""
-    return F.schema_of_variant(F.try_parse_json(col)).isin(*_VALID_LIST_SCHEMAS)
+    """True when the text is a JSON array of strings (the empty array included); never NULL."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(col)).isin(*_VALID_LIST_SCHEMAS), F.lit(False))
 
 
 def clean_tags(col: str = "tag_list") -> Column:

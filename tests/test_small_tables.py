@@ -104,3 +104,52 @@ def test_nearest_supplier_with_places_lacking_coordinates(spark):
     assert set(got) == {1, 2}
     ranks = sorted((r["customer_id"], r["rank"], r["supplier_id"], r["distance_km"]) for r in supplier_k_nearest(spark, folder).collect() if r["customer_id"] == 2)
     assert [(c, k, s) for c, k, s, _ in ranks] == [(2, 1, 7), (2, 2, 5)] and ranks[1][3] is None
+
+
+def test_recipe_catalog_job_sets_aside_bad_lists(spark):
+    import datetime as dt
+
+    from larder.plans.recipes.catalog import write_recipe_catalog
+
+    folder = tempfile.mkdtemp(prefix="larder-small-")
+    day = dt.date(2020, 1, 1)
+    # Recipes below are made up for the test; one tag list is cut short, one is not a list.
+    rows = [
+        ("1", " tomato  SOUP", '[" soup", "quick", "soup", ""]', 10, 3, day, "d"),
+        ("1", " tomato  SOUP", '[" soup", "quick", "soup", ""]', 10, 3, day, "d"),
+        ("2", None, None, 5, 1, day, None),
+        ("3", "pie", "[]", 60, 4, day, "d"),
+        ("4", "broken", '["a", "b', 1, 1, day, "d"),
+        ("5", "object", '{"a": 1}', 1, 1, day, "d"),
+    ]
+    _write(spark, folder, "recipe", rows)
+    run = tempfile.mkdtemp(prefix="larder-run-")
+    path = write_recipe_catalog(spark, folder, run)
+    got = {r["recipe_id"]: (r["name"], list(r["tags"])) for r in spark.read.parquet(path).collect()}
+    assert got == {"1": ("Tomato  Soup", ["quick", "soup"]), "2": (None, []), "3": ("Pie", [])}
+    from larder.sources.store import read_current
+
+    assert sorted(r["recipe_id"] for r in read_current(spark, f"{run}/quarantine").collect()) == ["4", "5"]
+    assert [(r["recipe_id"], r["rows"]) for r in read_current(spark, f"{run}/repeated").collect()] == [("1", 2)]
+
+
+def test_contact_statuses(spark):
+    from larder.plans.places.contacts import clean_contacts
+
+    # Contacts below are made up for the test.
+    rows = [
+        (1, " Ann ", "Lee", " Ann@Example.com"),
+        (2, "Bo", "Ng", "ann@example.com "),
+        (3, "Cy", "Oh", None),
+        (4, "Di", "Po", "   "),
+        (5, "Ed", "Qu", "no-at-sign.example.com"),
+        (6, "Fa", "Ru", "two@@example.com"),
+        (7, "Gi", "Su", "nodot@example"),
+        (8, "Ho", "Tu", "ok@example.org"),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["customer_data"])
+    got = {r["customer_id"]: (r["first_name"], r["email"], r["email_status"]) for r in clean_contacts(df).collect()}
+    assert got[1] == ("Ann", "ann@example.com", "shared") and got[2][2] == "shared"
+    assert got[3][2] == "missing" and got[4][2] == "missing"
+    assert got[5][2] == "invalid" and got[6][2] == "invalid" and got[7][2] == "invalid"
+    assert got[8][2] == "ok"
