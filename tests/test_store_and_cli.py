@@ -33,3 +33,19 @@ def test_cli_lists_and_prints_sql(capsys):
     assert "nearest_supplier" in listed and "daily_session_report" in listed
     assert main(["sql", "urgent_order_top_parts"]) == 0
     assert "LIMIT 100" in capsys.readouterr().out
+
+
+def test_ingest_job_partitions_by_day_and_reruns_cleanly(spark, sf0001):
+    from larder.plans.clicklog.events import clean_events, invalid_payloads, write_event_table
+    from larder.sources.tables import read_table
+    from tests.oracle import normalise
+
+    run = tempfile.mkdtemp(prefix="larder-ingest-")
+    first = write_event_table(spark, sf0001, f"{run}/events", f"{run}/quarantine")
+    assert any(name.startswith("event_day=") for name in os.listdir(first))
+    again = write_event_table(spark, sf0001, f"{run}/events", f"{run}/quarantine")
+    raw = read_table(spark, sf0001, "website_activity")
+    current = read_current(spark, f"{run}/events").select("event_id", "session_id", "event_timestamp", "event_day", "event_type", "recipe_id")
+    assert normalise(current.collect()) == normalise(clean_events(raw).collect())
+    assert read_current(spark, f"{run}/quarantine").count() == invalid_payloads(raw).count()
+    assert spark.read.parquet(first).count() == spark.read.parquet(again).count()
