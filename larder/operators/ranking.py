@@ -40,7 +40,8 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
     Implemented as ``min`` of a struct whose leading fields encode the order, which aggregates
     partially on the map side: every task reduces its share of a hot key to one row before the
-    shuffle, and no window sort is needed.
+    shuffle, and no window sort is needed. A descending key is negated inside the struct, so it
+    must be numeric; use :func:`top_k_per_group` with ``k=1`` for descending text.
     """
     rest = [c for c in df.columns if c not in keys]
     sort_fields = []
