@@ -49,3 +49,11 @@ def test_ingest_job_partitions_by_day_and_reruns_cleanly(spark, sf0001):
     assert normalise(current.collect()) == normalise(clean_events(raw).collect())
     assert read_current(spark, f"{run}/quarantine").count() == invalid_payloads(raw).count()
     assert spark.read.parquet(first).count() == spark.read.parquet(again).count()
+
+
+def test_cli_runs_a_query_into_a_new_folder(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="larder-cli-"), "payloads")
+    assert main(["run", "payload_kind_counts", "--tables", sf0001, "--out", out]) == 0
+    from larder.catalog import QUERIES
+
+    assert spark.read.parquet(out).count() == QUERIES["payload_kind_counts"](spark, sf0001).count()
