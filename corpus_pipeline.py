@@ -46,9 +46,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which no benchmark passage stands."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where(F.size("span_starts") > 0).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = find_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col="row")
+    return found.where(F.size("span_starts") == 0).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
