@@ -125,13 +125,23 @@ def _calibrated(model: LanguageModel, held: list[tuple[bytes, str]]) -> Language
 
 
 def training_sample(docs: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> list[tuple[bytes, str]]:
-    """Whole texts of up to ``per_language`` documents of each language, chosen by a hash of their ids."""
+    """Whole texts of up to ``per_language`` documents of each of the 1,000 most frequent languages.
+
+    Documents are chosen by a hash of their ids. Only about twice as many as are wanted reach the ranking,
+    however many documents a language has.
+    """
     named = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy("pick", "id")
     ids = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("pick")
     )
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("id").distinct()
+    sizes = ids.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()
+    if not sizes:
+        return []
+    limits = [(r["lang"], min(1.0, (2 * per_language + 50) / r["count"])) for r in sizes]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, share double"))
+    few = ids.join(limits, "lang").where(F.pmod("pick", F.lit(2**31)) < F.col("share") * 2**31)
+    order = Window.partitionBy("lang").orderBy("pick", "id")
+    chosen = few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("id").distinct()
     texts = named.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     # One text per id, in case ids repeat.
     found = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min(F.struct("text", "lang")).alias("row"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.text import utf8
+from larder.sources.store import materialize
 from larder.sources.tables import read_table
 
 _EDGE = b" \t\n\x0b\x0c\r"
@@ -59,6 +60,8 @@ def drop_shared_lines(
         .agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
     )
+    # Read back as a table, its join with the lines can split a line that very many documents hold.
+    shared = materialize(shared, "shared-lines")
     lost = (
         held.join(shared, "key")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
