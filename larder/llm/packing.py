@@ -152,7 +152,7 @@ def pack_documents(
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def pack(batches):
-        encoder = PieceEncoder(definition, lambda ids: np.asarray(ids, "<u4").tobytes())
+        encoder = PieceEncoder(definition)
         packer = Packer(capacity, group)
         sequence = TaskContext.get().partitionId() << 33
         held: dict[int, tuple] = {}  # documents with ids that wait for a window
@@ -178,8 +178,8 @@ def pack_documents(
             schema = batch.schema
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             windows = []
-            for key, parts in zip(keys, encoder(texts)):
-                held[count] = (key, b"".join(parts) + end)
+            for key, ids in zip(keys, encoder(texts)):
+                held[count] = (key, ids + end)
                 windows += packer.add(count, len(held[count][1]) // 4)
                 count += 1
                 if len(windows) >= 2000:

@@ -13,8 +13,10 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,37 +47,65 @@ def _tokenizer(definition: str):
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers ``value(ids)`` of the pieces it has seen.
+    """Encodes texts piece by piece and remembers the ids of the pieces it has seen.
 
-    Work goes in batches balanced by size: ``text_chars`` of texts are split at a time, and new
-    pieces are encoded ``batch_chars`` at a time. The memory is cleared once it holds ``memory``
-    pieces; pieces over 64 characters are too rare to repeat and are dropped after each batch.
+    Ids are little-endian unsigned 32-bit integers. Work goes in batches balanced by size:
+    ``text_chars`` of texts are split at a time, and new pieces are encoded ``batch_chars`` at a time. The
+    memory is cleared once it holds ``memory`` pieces; pieces over 64 characters are too rare to repeat
+    and are dropped after each batch.
     """
 
-    def __init__(self, definition: str, value: Callable, memory=300_000, text_chars=4_000_000, batch_chars=200_000):
-        self.tokenizer, self.value = _tokenizer(definition), value
+    def __init__(self, definition: str, memory=600_000, text_chars=4_000_000, batch_chars=200_000):
+        self.tokenizer = _tokenizer(definition)
         self.memory, self.text_chars, self.batch_chars = memory, text_chars, batch_chars
-        self.known: dict[str, object] = {}
+        self.known: dict[str, bytes] = {}
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.whole = any(t.lstrip or t.rstrip or re.search(f"[{_SPACE}]", t.content) for t in special)
+        first, second, both = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", " b", "a\n b"))
+        lone = self.tokenizer.normalizer is None and both[: len(first)] == first and both[len(first) + 1 :] == second
+        # The id of a line feed, if it always is a token of its own between a word and the next.
+        self.line_feed = both[len(first)] if lone else None
 
-    def __call__(self, texts: list[str]) -> Iterable[list]:
-        """For each text, the values of its pieces in order."""
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
         for start, end in slices([len(t) for t in texts], self.text_chars):
             pieces = [[t] if self.whole else _PIECE.findall(t) for t in texts[start:end]]
             if len(self.known) > self.memory:
                 self.known.clear()
-            new = list(set().union(*pieces).difference(self.known))
-            for i, j in slices([len(p) for p in new], self.batch_chars):
-                encoded = self.tokenizer.encode_batch_fast(new[i:j], add_special_tokens=False)
-                self.known.update(zip(new[i:j], (self.value(e.ids) for e in encoded)))
-            known = self.known.__getitem__
+            new = set().union(*pieces).difference(self.known)
+            words = [p for p in new if _is_word(p)] if self.line_feed is not None else []
+            others = list(new.difference(words))
+            for group, encode in ((words, self._encode_words), (others, self._encode)):
+                for i, j in slices([len(p) for p in group], self.batch_chars):
+                    self.known.update(zip(group[i:j], encode(group[i:j])))
             for p in pieces:
-                yield list(map(known, p))
+                yield b"".join(map(self.known.__getitem__, p))
             for p in new:
                 if len(p) > 64:
                     del self.known[p]
 
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, found))]
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words as the lines of one text, which is quicker than one by one."""
+        ids = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == self.line_feed)).tolist()
+        if len(ends) != len(words) - 1:
+            return self._encode(words)
+        ids = ids.tobytes()
+        return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
+
+
+def _is_word(piece: str) -> bool:
+    """Whether a piece is a word, with one blank before it at most."""
+    start = piece[1:2] if piece[0] == " " else piece[0]
+    return bool(start) and not start.isspace()
+
 
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The size of every text in UTF-8 bytes and in tokens, special tokens added by none.
@@ -87,10 +117,10 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def lengths(batches):
-        encoder = PieceEncoder(definition, len)
+        encoder = PieceEncoder(definition)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            counts = [sum(values) for values in encoder(texts)]
+            counts = [len(ids) // 4 for ids in encoder(texts)]
             sizes = [len(t.encode()) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())],
