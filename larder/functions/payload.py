@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELDS = "event variant, recipe_id variant"
+# The payload is read as the first element of a list that ends with a marker. Any text around the payload
+# then makes the list invalid, longer, or end before the marker.
+_FIELDS = "array<struct<event variant, recipe_id variant, end boolean>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _raw(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def complete_object(col: Column | str) -> Column:
-    """The text starts an object and nothing trails its closing brace (never NULL).
-
-    The JSON reader stops after the first complete value, so trailing text is checked here.
-    """
-    raw = _raw(col)
-    return F.coalesce(F.regexp_like(raw, F.lit(r"^\s*\{")) & F.regexp_like(raw, F.lit(r"\}\s*$")), F.lit(False))
+def strict_json(col: Column | str) -> Column:
+    """The text as a variant if it is exactly one valid JSON value, else NULL."""
+    listed = F.try_parse_json(F.concat(F.lit("["), _raw(col), F.lit(',"end"]')))
+    items = F.try_variant_get(listed, "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(listed, "$[1]", "string") == "end")
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def parse_payload(col: Column | str) -> Column:
@@ -27,22 +29,24 @@ def parse_payload(col: Column | str) -> Column:
     Select this into its own column before reading fields from it with :func:`payload_columns`:
     Spark then parses each payload once instead of once per field.
     """
-    return F.from_json(_raw(col), _FIELDS)
+    return F.from_json(F.concat(F.lit("["), _raw(col), F.lit(',{"end":true}]')), _FIELDS, _STRICT)
 
 
-def payload_columns(parsed: Column, whole: Column) -> tuple[Column, Column, Column]:
-    """``event_type``, ``recipe_id`` and ``readable`` from :func:`parse_payload` and :func:`complete_object`.
+def payload_columns(parsed: Column) -> tuple[Column, Column, Column]:
+    """``event_type``, ``recipe_id`` and ``readable`` from :func:`parse_payload`.
 
     * ``event_type`` / ``recipe_id``: the fields of a JSON object as text (a JSON number as its
       digits, a nested value as its JSON text); NULL when absent, JSON null, or when the payload
       is not a complete JSON object.
     * ``readable``: the payload is a JSON object whose ``event`` field is a JSON string.
     """
-    event = parsed["event"]
+    whole = F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(1))["end"], F.lit(False))
+    payload = F.get(parsed, F.lit(0))
+    event = payload["event"]
     readable = whole & F.coalesce(F.schema_of_variant(event) == F.lit("STRING"), F.lit(False))
     return (
         F.when(whole, event.cast("string")).alias("event_type"),
-        F.when(whole, parsed["recipe_id"].cast("string")).alias("recipe_id"),
+        F.when(whole, payload["recipe_id"].cast("string")).alias("recipe_id"),
         readable.alias("readable"),
     )
 
@@ -53,7 +57,7 @@ def payload_fields(col: Column | str) -> Column:
     Convenient for small inputs; on large tables prefer :func:`parse_payload` followed by
     :func:`payload_columns` in a second projection, which parses each payload once.
     """
-    return F.struct(*payload_columns(parse_payload(col), complete_object(col)))
+    return F.struct(*payload_columns(parse_payload(col)))
 
 
 def unreadable_reason(col: Column | str) -> Column:
@@ -64,9 +68,7 @@ def unreadable_reason(col: Column | str) -> Column:
     :func:`payload_fields` marks unreadable, as it parses the payload a second time.
     """
     raw = _raw(col)
-    starts_whole = F.regexp_like(raw, F.lit(r"^\s*[\{\[]"))
-    closes_whole = F.regexp_like(raw, F.lit(r"[\}\]]\s*$"))
-    v = F.when(~starts_whole | closes_whole, F.try_parse_json(raw))
+    v = strict_json(raw)
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
     event_kind = F.schema_of_variant(F.try_variant_get(v, "$.event", "variant"))
     return (

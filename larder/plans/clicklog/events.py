@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.payload import complete_object, parse_payload, payload_columns, unreadable_reason
+from larder.functions.payload import parse_payload, payload_columns, unreadable_reason
 from larder.operators.partitions import spread_if_narrow
 from larder.sources.store import new_run_dir, write_snapshot
 from larder.sources.tables import read_table
@@ -24,9 +24,9 @@ def parse_events(raw: DataFrame) -> DataFrame:
     """Raw rows with the payload parsed once: adds ``event_type, recipe_id, readable``."""
     cols = ["event_id", "session_id", "event_timestamp", "event_details"]
     parsed = spread_if_narrow(raw).select(
-        *cols, parse_payload("event_details").alias("__j"), complete_object("event_details").alias("__whole")
+        *cols, parse_payload("event_details").alias("__j")
     )
-    return parsed.select(*cols, *payload_columns(F.col("__j"), F.col("__whole")))
+    return parsed.select(*cols, *payload_columns(F.col("__j")))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.numeric import clock_seconds
 from larder.operators.graph import cooccurrence_pagerank
 from larder.operators.joins import join_small
 from larder.operators.ranking import first_per_group, top_k_per_group
 from larder.plans.clicklog.events import load_events
 from larder.plans.recipes.catalog import tag_index
+from larder.sources.store import materialize
 from larder.sources.tables import read_table
 
 ROLLING_DAYS = 7
@@ -108,22 +110,18 @@ def approx_top_recipes(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
     return views.orderBy(F.col("views").desc(), F.col("recipe_id").asc()).limit(k)
 
 
-def late_event_report(spark: SparkSession, tables_dir: str, buckets: int = 1024) -> DataFrame:
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late events arrive, per event day, with arrival order taken as ascending event id.
 
     Lateness is the largest event time among earlier-arriving events minus the event's own
-    time. The running maximum is computed without a global sort: event ids are cut into
-    equal-width ranges, each range computes its own running maximum, and a short window over
+    time. The running maximum is computed without a global sort: event ids are cut into ranges of
+    about equal row counts, each range computes its own running maximum, and a short window over
     one summary row per range supplies the maximum of all earlier ranges.
     """
     raw = read_table(spark, tables_dir, "website_activity")
     ev = raw.groupBy("event_id").agg(F.min("event_timestamp").alias("ts"))
-    bounds = ev.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).collect()[0]
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return spark.createDataFrame([], "event_day date, events bigint, late_1h bigint, late_1d bigint, max_lateness_seconds bigint")
-    width = max(1, (hi - lo + buckets) // buckets)
-    ev = ev.withColumn("bucket", F.floor((F.col("event_id") - F.lit(lo)) / F.lit(width)))
+    # Spark samples the ids to cut the ranges, one for each shuffle partition, so their number is set with it.
+    ev = materialize(ev.repartitionByRange("event_id").withColumn("bucket", F.spark_partition_id()), "event-ranges")
     in_bucket = Window.partitionBy("bucket").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("prior_in_bucket", F.max("ts").over(in_bucket))
     per_bucket = ev.groupBy("bucket").agg(F.max("ts").alias("bucket_max"))
@@ -131,7 +129,7 @@ def late_event_report(spark: SparkSession, tables_dir: str, buckets: int = 1024)
     per_bucket = per_bucket.withColumn("prior_buckets", F.max("bucket_max").over(earlier))
     ev = join_small(ev, per_bucket.select("bucket", "prior_buckets"), "bucket")
     prior = F.greatest("prior_in_bucket", "prior_buckets")
-    late = F.coalesce(F.greatest(F.timestamp_diff("SECOND", F.col("ts"), prior), F.lit(0)), F.lit(0))
+    late = F.coalesce(F.greatest((clock_seconds(prior) - clock_seconds("ts")).cast("bigint"), F.lit(0)), F.lit(0))
     ev = ev.withColumn("lateness", late)
     return ev.groupBy(F.to_date("ts").alias("event_day")).agg(
         F.count("*").alias("events"),

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numeric import round_half_away, whole_seconds_between
+from larder.functions.numeric import clock_seconds, hour_start, round_half_away, whole_seconds_between
 from larder.operators.joins import join_small
 from larder.operators.ranking import first_per_group
 from larder.plans.clicklog.events import all_events, load_events
+from larder.sources.store import materialize
 from larder.sources.tables import read_table
 
 VISIT_GAP_SECONDS = 30 * 60
@@ -61,7 +62,7 @@ def sessions_crossing_midnight(spark: SparkSession, tables_dir: str) -> DataFram
 def weekly_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per ISO week (Monday start): count, mean length and mean searches per view."""
     s = _stored_sessions(spark, tables_dir)
-    return s.groupBy(F.to_date(F.date_trunc("week", "first_ts")).alias("week_start")).agg(
+    return s.groupBy(F.trunc(F.to_date("first_ts"), "week").alias("week_start")).agg(
         F.count("*").alias("sessions"),
         round_half_away(F.avg("length_s")).cast("bigint").alias("average_session_length"),
         F.avg("searches_per_view").alias("avg_searches_per_view"),
@@ -122,14 +123,12 @@ def split_visits(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
     chunk's first event opens a visit and how many visits earlier chunks opened. One join
     brings that back to the events, and visits are numbered from it.
     """
-    gap_us = gap_seconds * 1_000_000
-
     def long_gap(prev, cur):
-        return F.timestamp_diff("MICROSECOND", prev, cur) > gap_us
+        return clock_seconds(cur) - clock_seconds(prev) > gap_seconds
 
     ts = (
         events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id", F.date_trunc("hour", "event_timestamp").alias("chunk"), "event_timestamp")
+        .groupBy("session_id", hour_start("event_timestamp").alias("chunk"), "event_timestamp")
         .agg(F.count("*").alias("n"))
     )
     in_chunk = Window.partitionBy("session_id", "chunk").orderBy("event_timestamp")
@@ -191,6 +190,24 @@ def day_recipe_figures(events: DataFrame) -> DataFrame:
     return counts.where(F.col("n") > 0)
 
 
+def session_and_recipe_figures(events: DataFrame) -> DataFrame:
+    """:func:`session_figures` and :func:`day_recipe_figures` from one pass over the events.
+
+    ``of_session`` tells the two kinds of rows apart. The result is small, so a report can store it and
+    read it twice, while the log is scanned, parsed and deduplicated once.
+    """
+    session, day, recipe = F.col("session_id"), F.col("event_day"), F.col("recipe_id")
+    dated = events.withColumn("event_day", F.to_date("event_timestamp")).withColumn("named", recipe)
+    return dated.groupingSets([[session], [day, recipe]], session, day, recipe).agg(
+        (F.grouping("session_id") == 0).alias("of_session"),
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        F.count_if(F.col("event_type") == "search").alias("searches"),
+        F.count_if(F.col("event_type") == "view_recipe").alias("views"),
+        F.count("named").alias("n"),
+    )
+
+
 def report_from_figures(sessions: DataFrame, day_recipes: DataFrame, recipe: DataFrame) -> DataFrame:
     """The daily session report from session figures and per-day recipe counts.
 
@@ -218,7 +235,10 @@ def daily_report(events: DataFrame, recipe: DataFrame) -> DataFrame:
 def daily_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: sessions started, mean length, mean searches per view, most viewed recipe. Latest day first."""
     raw = read_table(spark, tables_dir, "website_activity")
-    report = daily_report(all_events(raw), read_table(spark, tables_dir, "recipe"))
+    figures = materialize(session_and_recipe_figures(all_events(raw)), "day-figures")
+    report = report_from_figures(
+        figures.where("of_session"), figures.where(~F.col("of_session") & (F.col("n") > 0)), read_table(spark, tables_dir, "recipe")
+    )
     return report.orderBy(F.col("event_day").desc())
 
 

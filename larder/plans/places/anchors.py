@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import great_circle_m
 from larder.functions.numeric import round_half_away
-from larder.operators.joins import collect_small, join_small
+from larder.operators.joins import join_small
 from larder.plans.survey.preferences import active_preference_counts
 from larder.sources.tables import read_table
 
@@ -20,8 +20,6 @@ LISTED_PLACES = {
 # Depots whose distance is reported, as (column prefix, city name, state) in the city table's spelling.
 ANCHORS = [("chicago", "CHICAGO", "IL"), ("gary", "GARY", "IN")]
 METRES_PER_MILE = 1609.0
-# Most rows one depot name may match in the city table before the report refuses to run.
-MAX_ANCHOR_ROWS = 1000
 
 
 def in_listed_places(addresses: DataFrame, places: dict[str, list[str]]) -> F.Column:
@@ -52,13 +50,9 @@ def listed_place_customers(spark: SparkSession, tables_dir: str, places: dict[st
 
 
 def _anchor_points(cities: DataFrame, name: str, state: str) -> F.Column:
-    """Literal array of a depot's points; every city row with that exact name and state counts."""
-    rows = collect_small(
-        cities.where((F.col("city_name") == name) & (F.col("state_abbr") == state)).select("lat", "lon"),
-        MAX_ANCHOR_ROWS,
-    )
-    pts = [F.struct(F.lit(r["lat"]).cast("double").alias("lat"), F.lit(r["lon"]).cast("double").alias("lon")) for r in rows]
-    return F.array(*pts) if pts else F.array().cast("array<struct<lat:double,lon:double>>")
+    """All points of a depot as one array; every city row with that exact name and state counts."""
+    rows = cities.where((F.col("city_name") == name) & (F.col("state_abbr") == state))
+    return rows.agg(F.collect_list(F.struct("lat", "lon"))).scalar()
 
 
 def customer_anchor_distances(spark: SparkSession, tables_dir: str, places: dict[str, list[str]] | None = None) -> DataFrame:

@@ -76,7 +76,8 @@ def _inputs(spark: SparkSession, tables_dir: str):
     customers = read_table(spark, tables_dir, "customer_data")
     # Customer points feed the search, the join back to customers and the reports; materialise
     # them once rather than re-running the normalisation and the place join for each use.
-    cpoints = geocode_customers(customers, read_table(spark, tables_dir, "customer_address"), places).checkpoint()
+    cpoints = geocode_customers(customers, read_table(spark, tables_dir, "customer_address"), places)
+    cpoints = cpoints.select("customer_id", "state", "city_id", "lat", "lon").checkpoint()
     suppliers = read_table(spark, tables_dir, "supplier_info")
     spoints = geocode_suppliers(suppliers, places)
     return customers, cpoints, suppliers, spoints

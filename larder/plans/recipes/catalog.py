@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.payload import strict_json
 from larder.functions.text import title_case
 from larder.sources.store import new_run_dir, write_snapshot
 from larder.sources.tables import read_table
@@ -19,7 +20,9 @@ _VALID_LIST_SCHEMAS = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 def tag_list_valid(col: str = "tag_list") -> Column:
     """True when the text is a JSON array of strings (the empty array included); never NULL."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(col)).isin(*_VALID_LIST_SCHEMAS), F.lit(False))
+    value = strict_json(col)
+    strings = F.forall(F.try_variant_get(value, "$", "array<string>"), lambda t: t.isNotNull())
+    return F.coalesce(F.schema_of_variant(value).isin(*_VALID_LIST_SCHEMAS) & strings, F.lit(False))
 
 
 def clean_tags(col: str = "tag_list") -> Column:

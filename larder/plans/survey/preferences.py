@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import title_case
-from larder.operators.joins import collect_small, join_small
+from larder.operators.joins import join_small
 from larder.operators.ranking import top_k_per_group
 from larder.plans.places.geocode import dedupe_places, geocode_customers
 from larder.plans.recipes.catalog import first_recipe_per_tag, tag_index
 from larder.sources.tables import read_table
 
 TOP_TAGS = 3
-# Largest tag vocabulary the co-occurrence report spreads into columns.
-MAX_TAG_VOCABULARY = 4096
 DISTINCT_RSD = 0.004
 
 
@@ -134,26 +132,17 @@ def tag_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers who chose both tags of each pair of known tags.
 
-    No pairs are generated per customer. Each (customer, tag a) row carries one indicator
-    column per vocabulary tag b, and summing those columns grouped by tag a yields the
-    co-occurrence matrix row by row; the work is linear in survey rows.
+    Only pairs that occur are counted: each tag of a customer is paired with that customer's later tags,
+    and equal pairs are summed before the shuffle.
     """
-    tags = read_table(spark, tables_dir, "recipe_tags")
-    vocab = sorted(r["tag_id"] for r in collect_small(tags.select("tag_id").distinct(), MAX_TAG_VOCABULARY))
+    tags = read_table(spark, tables_dir, "recipe_tags").select(F.col("tag_id").cast("bigint").alias("tag_id")).distinct()
     survey = read_table(spark, tables_dir, "customer_survey").select("customer_id", "tag_id")
-    known = survey.join(F.broadcast(tags.select(F.col("tag_id").cast("bigint").alias("tag_id"))), "tag_id", "left_semi")
-    per_customer = known.groupBy("customer_id").agg(F.collect_set("tag_id").alias("__set"))
-    rows = per_customer.select(F.explode("__set").alias("tag_a"), "__set")
-    sums = rows.groupBy("tag_a").agg(
-        *[F.sum(F.array_contains("__set", F.lit(b).cast("bigint")).cast("long")).alias(f"b{i}") for i, b in enumerate(vocab)]
-    )
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(b).cast("bigint").alias("tag_b"), F.col(f"b{i}").alias("customers")) for i, b in enumerate(vocab)])
-    )
-    long = sums.select("tag_a", pairs.alias("__p")).select("tag_a", "__p.tag_b", "__p.customers")
-    return long.where((F.col("tag_a") < F.col("tag_b")) & (F.col("customers") > 0)).select(
-        F.col("tag_a").cast("bigint"), F.col("tag_b").cast("bigint"), F.col("customers").cast("bigint")
-    )
+    known = join_small(survey, tags, "tag_id", "left_semi")
+    chosen = known.groupBy("customer_id").agg(F.array_sort(F.collect_set("tag_id")).alias("__tags"))
+    first = chosen.select("__tags", F.posexplode("__tags").alias("__at", "tag_a"))
+    later = F.slice("__tags", F.col("__at") + 2, F.size("__tags"))
+    pairs = first.select("tag_a", F.explode(later).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("customers"))
 
 
 def survey_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,9 @@ def current_snapshot_path(spark: SparkSession, table_root: str) -> str | None:
     root = table_root.rstrip("/")
     try:
         pointers = spark.read.schema("run string, path string").json(f"{root}/current/*")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = pointers.orderBy(F.col("run").desc()).select("path").limit(1).collect()
     return latest[0]["path"] if latest else None

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.functions.numeric import hour_start
 from larder.functions.payload import unreadable_reason
 from larder.plans.clicklog.events import EVENT_COLUMNS, EVENT_KEY, parse_events
 from larder.plans.clicklog.sessions import day_recipe_figures, report_from_figures, session_figures
@@ -72,7 +73,7 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     if _is_dir(spark, source):
         return reader.parquet(source)
     parent = source.rstrip("/").rsplit("/", 1)[0]
-    return reader.option("basePath", parent).parquet(source + "*")
+    return reader.option("basePath", parent).option("pathGlobFilter", source.rstrip("/").rsplit("/", 1)[1]).parquet(source + "*")
 
 
 class ClickLogState:
@@ -141,7 +142,7 @@ class ClickLogState:
             self._append("day_recipes", day_recipe_figures(added_all).withColumn("batch_id", F.lit(batch_id)))
         if not self._has_batch("hourly", batch_id):
             added = self.read("events").where(F.col("batch_id") == batch_id)
-            hourly = added.groupBy(F.date_trunc("hour", "event_timestamp").alias("window_start"), "event_type").agg(
+            hourly = added.groupBy(hour_start("event_timestamp").alias("window_start"), "event_type").agg(
                 F.count("*").alias("events")
             )
             self._append("hourly", hourly.withColumn("batch_id", F.lit(batch_id)))
@@ -229,30 +230,17 @@ def upsert_daily_report(spark: SparkSession, raw_slice: DataFrame, slice_id: int
     return write_snapshot(state.daily_report(recipe), report_root)
 
 
-def daily_report_upsert(spark: SparkSession, tables_dir: str, slice_rows: int = 1_000_000) -> DataFrame:
-    """Bring a stored daily report up to date from the click log, in arrival-order slices.
+def daily_report_upsert(spark: SparkSession, tables_dir: str, files_per_run: int = 256) -> DataFrame:
+    """Bring a stored daily report up to date from the click log, as its files arrive.
 
-    The log is cut into consecutive slices of at most ``slice_rows`` rows in stored order, and
-    each slice is merged as one run would merge it.
+    The files of the log are taken in their stored order, ``files_per_run`` at a time, and each slice is
+    merged as one run would merge it. A slice reads its own files only.
     """
     run = new_run_dir(spark, "daily_report_upsert")
-    raw = read_table(spark, tables_dir, "website_activity").withColumn("__pos", F.monotonically_increasing_id())
-    total = raw.count()
+    files = sorted(read_table(spark, tables_dir, "website_activity").inputFiles())
     recipe = read_table(spark, tables_dir, "recipe")
     path = None
-    slices = max(1, -(-total // slice_rows))
-    if slices == 1:
-        path = upsert_daily_report(spark, raw.drop("__pos"), 0, f"{run}/state", recipe, f"{run}/report")
-    else:
-        # Approximate cut points are enough: the slices stay contiguous and together cover every row.
-        fractions = [i / slices for i in range(1, slices)]
-        cuts = raw.select(F.percentile_approx("__pos", fractions, 100000).alias("q")).first()["q"]
-        bounds = [None, *cuts, None]
-        for i in range(slices):
-            part = raw
-            if bounds[i] is not None:
-                part = part.where(F.col("__pos") > bounds[i])
-            if bounds[i + 1] is not None:
-                part = part.where(F.col("__pos") <= bounds[i + 1])
-            path = upsert_daily_report(spark, part.drop("__pos"), i, f"{run}/state", recipe, f"{run}/report")
+    for number, start in enumerate(range(0, len(files), files_per_run)):
+        arrived = spark.read.schema(SCHEMAS["website_activity"]).parquet(*files[start : start + files_per_run])
+        path = upsert_daily_report(spark, arrived, number, f"{run}/state", recipe, f"{run}/report")
     return spark.read.parquet(path)
