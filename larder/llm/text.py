@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 
 # Words of letters and digits: every byte that isn't ASCII punctuation, white space or a control
@@ -22,11 +23,9 @@ def slices(sizes: list[int], limit: int):
 
     A single row larger than ``limit`` gets a slice of its own.
     """
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if i > start and total + size > limit:
-            yield start, i
-            start, total = i, 0
-        total += size
-    if start < len(sizes):
-        yield start, len(sizes)
+    totals = np.cumsum(sizes)
+    start = before = 0
+    while start < len(totals):
+        end = max(start + 1, int(np.searchsorted(totals, before + limit, side="right")))
+        yield start, end
+        start, before = end, int(totals[end - 1])

@@ -73,16 +73,16 @@ class PieceEncoder:
             if len(self.known) > self.memory:
                 self.known.clear()
             new = set().union(*pieces).difference(self.known)
-            words = [p for p in new if _is_word(p)] if self.line_feed is not None else []
+            # Words have one blank before them at most.
+            words = [p for p in new if (p[1:2] if p[0] == " " else p[0]).strip()] if self.line_feed is not None else []
             others = list(new.difference(words))
             for group, encode in ((words, self._encode_words), (others, self._encode)):
                 for i, j in slices([len(p) for p in group], self.batch_chars):
                     self.known.update(zip(group[i:j], encode(group[i:j])))
             for p in pieces:
                 yield b"".join(map(self.known.__getitem__, p))
-            for p in new:
-                if len(p) > 64:
-                    del self.known[p]
+            for p in [p for p in new if len(p) > 64]:
+                del self.known[p]
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -101,12 +101,6 @@ class PieceEncoder:
         return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
 
 
-def _is_word(piece: str) -> bool:
-    """Whether a piece is a word, with one blank before it at most."""
-    start = piece[1:2] if piece[0] == " " else piece[0]
-    return bool(start) and not start.isspace()
-
-
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The size of every text in UTF-8 bytes and in tokens, special tokens added by none.
 
@@ -118,7 +112,7 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     def lengths(batches):
         encoder = PieceEncoder(definition)
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             counts = [len(ids) // 4 for ids in encoder(texts)]
             sizes = [len(t.encode()) for t in texts]
