@@ -41,13 +41,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from larder.session import build_session
+    from larder.sources.store import intermediate_tables_removed
 
     spark = build_session(master=args.master)
-    df = QUERIES[args.name](spark, args.tables)
-    if args.out:
-        df.write.mode("errorifexists").parquet(args.out)
-    else:
-        df.show(args.show, truncate=False)
+    with intermediate_tables_removed(spark):
+        df = QUERIES[args.name](spark, args.tables)
+        if args.out:
+            df.write.mode("errorifexists").parquet(args.out)
+        else:
+            df.show(args.show, truncate=False)
     return 0
 
 

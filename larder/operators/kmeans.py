@@ -33,11 +33,12 @@ def weighted_kmeans(
     """Run ``rounds`` rounds from ``start`` (``[(number, x, y)]``).
 
     Returns the final centres and the weight assigned to each centre in the last round
-    (``center_no, assigned``). A centre that receives no point keeps its position.
+    (``center_no, assigned``). A centre that receives no point keeps its position;
+    without centres to start from there are none in the end.
     """
     centres = list(start)
     assigned = None
-    for _ in range(rounds):
+    for _ in range(rounds if centres else 0):
         labelled = _assign(points, centres, x, y, weight)
         sums = labelled.groupBy("center_no").agg(
             F.sum(F.col(x) * F.col(weight)).alias("sx"),

@@ -1,4 +1,4 @@
-"""Keeping every core busy on CPU-heavy per-row work."""
+"""How rows are spread over tasks before CPU-heavy work and before writing."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, *df.columns[:1])
     return df
+
+
+def gathered_for_write(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of ``column`` together before a write partitioned by it.
+
+    Otherwise every task writes a file for every value. Adaptive execution splits values that hold many
+    rows over several tasks.
+    """
+    return df.hint("rebalance", column)

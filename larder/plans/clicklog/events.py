@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.payload import parse_payload, payload_columns, unreadable_reason
-from larder.operators.partitions import spread_if_narrow
+from larder.operators.partitions import gathered_for_write, spread_if_narrow
 from larder.sources.store import new_run_dir, write_snapshot
 from larder.sources.tables import read_table
 
@@ -64,7 +64,8 @@ def write_event_table(spark: SparkSession, tables_dir: str, table_root: str, qua
     table instead of appending a second copy.
     """
     raw = read_table(spark, tables_dir, "website_activity")
-    path = write_snapshot(clean_events(raw), table_root, partition_by=["event_day"])
+    events = gathered_for_write(clean_events(raw), "event_day")
+    path = write_snapshot(events, table_root, partition_by=["event_day"])
     write_snapshot(invalid_payloads(raw), quarantine_root)
     return path
 

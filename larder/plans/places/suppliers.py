@@ -15,6 +15,7 @@ from larder.operators.joins import collect_small, join_small
 from larder.operators.ranking import first_per_group, top_k_per_group
 from larder.operators.spatial import nearest_sites, pairs_within
 from larder.plans.places.geocode import dedupe_places, geocode_customers, geocode_suppliers
+from larder.sources.store import materialize
 from larder.sources.tables import read_table
 
 RADIUS_M = 50_000.0
@@ -136,20 +137,29 @@ def supplier_service_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def place_sets(customer_points: DataFrame) -> DataFrame:
+    """``customer_id, places``: the sorted places of every customer.
+
+    Customers far outnumber the distinct sets of places, so what depends on places alone is worked out
+    once per set.
+    """
+    return customer_points.groupBy("customer_id").agg(F.sort_array(F.collect_set("city_id")).alias("places"))
+
+
+def _near_sets(sets: DataFrame, near: DataFrame) -> DataFrame:
+    """``places, supplier_id, distance_m``: suppliers near a set of places, at the nearest of them."""
+    members = sets.select("places", F.explode("places").alias("city_id"))
+    return join_small(members, near, "city_id").groupBy("places", "supplier_id").agg(F.min("distance_m").alias("distance_m"))
+
+
 def customers_within_radius(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """For every geocoded supplier, the number of distinct geocoded customers within 50 km."""
     _, cpoints, _, spoints = _inputs(spark, tables_dir)
     places = cpoints.where(_has_coords()).select("city_id", "lat", "lon").distinct()
     sites = spoints.where(_has_coords()).select("supplier_id", "lat", "lon")
-    near = pairs_within(places, sites, radius_m, "city_id", "supplier_id").select("city_id", "supplier_id").distinct()
-    links = cpoints.select("customer_id", "city_id").distinct()
-    counts = (
-        join_small(links, near, "city_id")
-        .select("supplier_id", "customer_id")
-        .distinct()
-        .groupBy("supplier_id")
-        .agg(F.count("*").alias("customers"))
-    )
+    near = pairs_within(places, sites, radius_m, "city_id", "supplier_id")
+    sets = materialize(place_sets(cpoints).groupBy("places").agg(F.count("*").alias("n")), "place-sets")
+    counts = _near_sets(sets, near).join(sets, "places").groupBy("supplier_id").agg(F.sum("n").alias("customers"))
     ids = spoints.select("supplier_id").distinct()
     return ids.join(counts, "supplier_id", "left").select(
         "supplier_id", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers")
@@ -193,19 +203,18 @@ def supplier_reach_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per geocoded customer: how many geocoded suppliers lie within 100, 250 and 500 km.
 
     A measure of how much choice of supplier each customer has, to size regional supply. The
-    radius search runs once per place at the widest band; the counts are split by band after.
+    radius search runs once per place at the widest band, and suppliers are counted once per distinct set
+    of places.
     """
     _, cpoints, _, spoints = _inputs(spark, tables_dir)
     places = cpoints.where(_has_coords()).select("city_id", "lat", "lon").distinct()
     sites = spoints.where(_has_coords()).select("supplier_id", "lat", "lon")
     widest = max(REACH_BANDS_KM) * 1000.0
     near = pairs_within(places, sites, widest, "city_id", "supplier_id")
-    per_place = near.groupBy("city_id", "supplier_id").agg(F.min("distance_m").alias("d"))
-    links = cpoints.select("customer_id", "city_id").distinct()
-    per_customer = join_small(links, per_place, "city_id").groupBy("customer_id", "supplier_id").agg(F.min("d").alias("d"))
-    counts = per_customer.groupBy("customer_id").agg(
-        *[F.count_if(F.col("d") <= km * 1000.0).alias(f"suppliers_{km}km") for km in REACH_BANDS_KM]
+    customers = materialize(place_sets(cpoints), "place-sets")
+    counts = _near_sets(customers.select("places").distinct(), near).groupBy("places").agg(
+        *[F.count_if(F.col("distance_m") <= km * 1000.0).alias(f"suppliers_{km}km") for km in REACH_BANDS_KM]
     )
-    return cpoints.select("customer_id").distinct().join(counts, "customer_id", "left").select(
+    return customers.join(counts, "places", "left").select(
         "customer_id", *[F.coalesce(f"suppliers_{km}km", F.lit(0)).cast("bigint").alias(f"suppliers_{km}km") for km in REACH_BANDS_KM]
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,45 @@ from pyspark.sql import functions as F
 
 from larder.session import shared_dir
 
+_made: list[str] = []  # intermediate tables of this process
+
 
 def _run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
+def _located(spark: SparkSession, path: str):
+    """A Hadoop path and the file system it lies in."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _located(spark, path)
+    return files.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, files = _located(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` unless that exists.
+
+    The rows are written beside it and renamed, so a run that fails half-way leaves no folder, and
+    repeating it adds nothing twice.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, folder):
+        return
+    staged = f"{folder.rsplit('/', 1)[0]}/_staged/{_run_id()}"
+    df.write.mode("errorifexists").parquet(staged)
+    source, files = _located(spark, staged)
+    if not files.rename(source, _located(spark, folder)[0]):
+        raise OSError(f"could not publish {folder}")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/larder-runs/{name}-{_run_id()}"
@@ -70,5 +105,21 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/larder-tables/{name}-{_run_id()}"
+    _made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def intermediate_tables_removed(spark: SparkSession):
+    """Delete, at the end of the block, the tables that :func:`materialize` wrote within it.
+
+    Results built from them have to be written inside the block.
+    """
+    before = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > before:
+            path, files = _located(spark, _made.pop())
+            files.delete(path, True)

@@ -14,14 +14,16 @@ root folder:
 
 New events are found by an anti-join against the stored events of the days the batch touches,
 so a replayed batch, a repeated delivery hours later and a row three days late are all handled
-the same way and nothing is dropped for lateness. The additive tables are written from the rows
-a batch added to the stores (tagged with its batch id) and are guarded by that id, so a batch
-that is re-run after a failure never counts twice. Readers combine the increments with
-min/max/sum; the figures are small next to the events (one row per session or hour per batch).
+the same way and nothing is dropped for lateness. Other days' events are neither listed nor read.
+The additive tables are partitioned by batch. A batch's part is written from the rows that the batch
+added to the stores, and appears whole or not at all, so a batch that is re-run after a failure never
+counts twice. Readers combine the parts with min/max/sum; the figures are small next to the events
+(one row per session or hour per batch).
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +32,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.numeric import hour_start
 from larder.functions.payload import unreadable_reason
+from larder.operators.partitions import gathered_for_write
 from larder.plans.clicklog.events import EVENT_COLUMNS, EVENT_KEY, parse_events
 from larder.plans.clicklog.sessions import day_recipe_figures, report_from_figures, session_figures
-from larder.sources.store import new_run_dir, write_snapshot
+from larder.sources.store import (
+    current_snapshot_path,
+    is_folder,
+    materialize,
+    new_run_dir,
+    path_exists,
+    write_once,
+    write_snapshot,
+)
 from larder.sources.tables import SCHEMAS, read_table, table_path
 
 _SCHEMAS = {
@@ -49,19 +60,6 @@ _SCHEMAS = {
 }
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw click log as a stream, with its declared schema.
 
@@ -70,7 +68,7 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(SCHEMAS["website_activity"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, source):
+    if is_folder(spark, source):
         return reader.parquet(source)
     parent = source.rstrip("/").rsplit("/", 1)[0]
     return reader.option("basePath", parent).option("pathGlobFilter", source.rstrip("/").rsplit("/", 1)[1]).parquet(source + "*")
@@ -86,66 +84,60 @@ class ClickLogState:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """A state table, or an empty one with its schema before the first batch wrote it."""
-        if _path_exists(self.spark, self.path(name)):
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+    def read(self, name: str, partitions: list[str] | None = None) -> DataFrame:
+        """A state table, or those of its ``partitions`` that exist; no others are listed or read."""
+        folders = [self.path(name)] if partitions is None else [f"{self.path(name)}/{p}" for p in partitions]
+        found = [folder for folder in folders if path_exists(self.spark, folder)]
+        if found:
+            return self.spark.read.schema(_SCHEMAS[name]).option("basePath", self.path(name)).parquet(*found)
         return self.spark.createDataFrame([], _SCHEMAS[name])
 
-    def _has_batch(self, name: str, batch_id: int) -> bool:
-        return not self.read(name).where(F.col("batch_id") == batch_id).limit(1).isEmpty()
+    def of_batch(self, name: str, batch_id: int) -> DataFrame:
+        """What one batch added to an additive table."""
+        return self.read(name, [f"batch_id={batch_id}"])
+
+    def of_days(self, name: str, days: list[date | None]) -> DataFrame:
+        """The stored events of some days."""
+        return self.read(name, [f"event_day={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days])
 
-    def _append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def _add(self, name: str, df: DataFrame, batch_id: int) -> None:
+        write_once(df, f"{self.path(name)}/batch_id={batch_id}")
 
     def _add_new_events(self, name: str, candidates: DataFrame, days: list, batch_id: int) -> None:
         """Append the candidate events not stored yet (NULL equals NULL), tagged with the batch."""
-        stored = self.read(name)
-        if days:
-            stored = stored.where(F.col("event_day").isin(days))
-        stored = stored.select(*[F.col(c).alias(f"__s_{c}") for c in EVENT_KEY])
+        stored = self.of_days(name, days).select(*[F.col(c).alias(f"__s_{c}") for c in EVENT_KEY])
         cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in EVENT_KEY])
         fresh = candidates.join(stored, cond, "left_anti")
-        self._append(name, fresh.select(*EVENT_KEY, F.lit(batch_id).alias("batch_id"), "event_day"), ["event_day"])
+        fresh = gathered_for_write(fresh.select(*EVENT_KEY, F.lit(batch_id).alias("batch_id"), "event_day"), "event_day")
+        fresh.write.mode("append").partitionBy("event_day").parquet(self.path(name))
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw log rows into the state."""
         parsed = parse_events(raw).persist()
+        keyed = parsed.select(*EVENT_KEY, "readable").distinct().withColumn("event_day", F.to_date("event_timestamp")).persist()
         try:
-            keyed = parsed.select(*EVENT_KEY, "readable").distinct().withColumn(
-                "event_day", F.to_date("event_timestamp")
-            ).persist()
             days = [r["event_day"] for r in keyed.select("event_day").distinct().collect()]
             self._add_new_events("events", keyed.where("readable").drop("readable"), days, batch_id)
             self._add_new_events("report_events", keyed.drop("readable").distinct(), days, batch_id)
-            keyed.unpersist()
-            if not self._has_batch("quarantine", batch_id):
-                bad = parsed.where(~F.col("readable")).select(
-                    "event_id",
-                    "session_id",
-                    "event_timestamp",
-                    "event_details",
-                    unreadable_reason("event_details").alias("reason"),
-                    F.lit(batch_id).alias("batch_id"),
-                )
-                self._append("quarantine", bad)
+            bad = parsed.where(~F.col("readable")).select(
+                "event_id",
+                "session_id",
+                "event_timestamp",
+                "event_details",
+                unreadable_reason("event_details").alias("reason"),
+            )
+            self._add("quarantine", bad, batch_id)
         finally:
+            keyed.unpersist()
             parsed.unpersist()
 
-        added_all = self.read("report_events").where(F.col("batch_id") == batch_id)
-        if not self._has_batch("session_figures", batch_id):
-            self._append("session_figures", session_figures(added_all).withColumn("batch_id", F.lit(batch_id)))
-        if not self._has_batch("day_recipes", batch_id):
-            self._append("day_recipes", day_recipe_figures(added_all).withColumn("batch_id", F.lit(batch_id)))
-        if not self._has_batch("hourly", batch_id):
-            added = self.read("events").where(F.col("batch_id") == batch_id)
-            hourly = added.groupBy(hour_start("event_timestamp").alias("window_start"), "event_type").agg(
-                F.count("*").alias("events")
-            )
-            self._append("hourly", hourly.withColumn("batch_id", F.lit(batch_id)))
+        # The figures come from what the stores hold of this batch, also if an earlier attempt stored a part.
+        added = self.of_days("report_events", days).where(F.col("batch_id") == batch_id)
+        self._add("session_figures", session_figures(added), batch_id)
+        self._add("day_recipes", day_recipe_figures(added), batch_id)
+        readable = self.of_days("events", days).where(F.col("batch_id") == batch_id)
+        hourly = readable.groupBy(hour_start("event_timestamp").alias("window_start"), "event_type")
+        self._add("hourly", hourly.agg(F.count("*").alias("events")), batch_id)
 
     # Views over the state.
 
@@ -158,14 +150,34 @@ class ClickLogState:
     def hourly_counts(self) -> DataFrame:
         return self.read("hourly").groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))
 
-    def daily_report(self, recipe: DataFrame) -> DataFrame:
+    def changed_days(self, batch_id: int) -> DataFrame:
+        """``event_day`` of every day whose report a batch may have changed.
+
+        These are the days of its events, and the days on which its sessions start now and started before.
+        """
+        touched = self.of_batch("session_figures", batch_id).select(F.col("session_id").alias("touched"))
+        figures = self.read("session_figures").join(touched, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi")
+        before = F.when(F.col("batch_id") != batch_id, F.col("first_ts"))
+        starts = figures.groupBy("session_id").agg(
+            F.array(F.to_date(F.min("first_ts")), F.to_date(F.min(before))).alias("days")
+        )
+        days = starts.select(F.explode("days").alias("event_day"))
+        return days.union(self.of_batch("day_recipes", batch_id).select("event_day")).distinct()
+
+    def daily_report(self, recipe: DataFrame, days: DataFrame | None = None) -> DataFrame:
+        """The daily session report, of all days or of those in ``days``."""
         sessions = self.read("session_figures").groupBy("session_id").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sum("searches").alias("searches"),
             F.sum("views").alias("views"),
         )
-        day_recipes = self.read("day_recipes").groupBy("event_day", "recipe_id").agg(F.sum("n").alias("n"))
+        day_recipes = self.read("day_recipes")
+        if days is not None:
+            started = days.select(F.col("event_day").alias("start_day"))
+            sessions = sessions.join(started, F.to_date("first_ts") == F.col("start_day"), "left_semi")
+            day_recipes = day_recipes.join(days, "event_day", "left_semi")
+        day_recipes = day_recipes.groupBy("event_day", "recipe_id").agg(F.sum("n").alias("n"))
         return report_from_figures(sessions, day_recipes, recipe)
 
 
@@ -220,14 +232,20 @@ def daily_session_report_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def upsert_daily_report(spark: SparkSession, raw_slice: DataFrame, slice_id: int, state_root: str, recipe: DataFrame, report_root: str) -> str:
-    """Merge one newly arrived slice of the click log and publish the restated daily report.
+    """Merge one newly arrived slice of the click log into the stored daily report, keyed by day.
 
     Days whose figures the slice changes (late rows included) are restated, new days appear,
-    and untouched days keep their figures; re-running a slice adds nothing.
+    and untouched days keep their rows. Re-running a slice adds nothing; a slice whose run failed
+    has to be run again before the next one.
     """
     state = ClickLogState(spark, state_root)
     state.apply(raw_slice, slice_id)
-    return write_snapshot(state.daily_report(recipe), report_root)
+    changed = materialize(state.changed_days(slice_id), "changed-days")
+    report = state.daily_report(recipe, changed)
+    stored = current_snapshot_path(spark, report_root)
+    if stored:
+        report = report.unionByName(spark.read.parquet(stored).join(changed, "event_day", "left_anti"))
+    return write_snapshot(report, report_root)
 
 
 def daily_report_upsert(spark: SparkSession, tables_dir: str, files_per_run: int = 256) -> DataFrame:

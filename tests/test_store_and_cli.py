@@ -5,7 +5,14 @@ import tempfile
 
 from larder.__main__ import main
 from larder.operators.partitions import spread_if_narrow
-from larder.sources.store import current_snapshot_path, read_current, write_snapshot
+from larder.sources.store import (
+    current_snapshot_path,
+    intermediate_tables_removed,
+    materialize,
+    read_current,
+    write_once,
+    write_snapshot,
+)
 
 
 def test_snapshots_never_overwrite_and_latest_wins(spark):
@@ -19,6 +26,23 @@ def test_snapshots_never_overwrite_and_latest_wins(spark):
     assert spark.read.parquet(first).count() == 3
 
 
+def test_only_tables_of_the_block_are_removed(spark):
+    kept = materialize(spark.range(3))
+    with intermediate_tables_removed(spark):
+        gone = materialize(spark.range(5)).inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(gone)
+    assert not os.path.exists(os.path.dirname(gone))
+    assert kept.count() == 3
+
+
+def test_second_write_of_a_folder_changes_nothing(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="larder-once-"), "table", "batch_id=1")
+    write_once(spark.range(3), folder)
+    write_once(spark.range(5), folder)
+    assert spark.read.parquet(folder).count() == 3
+    assert spark.read.parquet(os.path.dirname(folder)).count() == 3
+
+
 def test_spread_only_narrow_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow = spark.range(0, 1000, numPartitions=1)
@@ -42,7 +66,9 @@ def test_ingest_job_partitions_by_day_and_reruns_cleanly(spark, sf0001):
 
     run = tempfile.mkdtemp(prefix="larder-ingest-")
     first = write_event_table(spark, sf0001, f"{run}/events", f"{run}/quarantine")
-    assert any(name.startswith("event_day=") for name in os.listdir(first))
+    days = [name for name in os.listdir(first) if name.startswith("event_day=")]
+    files = [f for day in days for f in os.listdir(os.path.join(first, day)) if f.endswith(".parquet")]
+    assert days and len(files) == len(days)
     again = write_event_table(spark, sf0001, f"{run}/events", f"{run}/quarantine")
     raw = read_table(spark, sf0001, "website_activity")
     current = read_current(spark, f"{run}/events").select("event_id", "session_id", "event_timestamp", "event_day", "event_type", "recipe_id")

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,3 +90,36 @@ def test_upsert_over_slices_matches_full_report(spark, sf0001, slices):
     expected = daily_report(all_events(raw.drop("__pos")), recipe)
     _same(spark.read.parquet(path), expected)
     _same(spark.read.parquet(again), expected)
+
+
+def _log(spark, rows):
+    schema = "event_id bigint, session_id string, event_timestamp timestamp_ntz, event_details string"
+    return spark.createDataFrame(rows, schema)
+
+
+def _view(event, session, day, hour=0):
+    when = datetime(2024, 3, day, hour) if day else None
+    return event, session, when, '{"event": "view_recipe", "recipe_id": "r"}'
+
+
+def test_late_rows_restate_only_the_days_they_change(spark):
+    work = tempfile.mkdtemp(prefix="larder-late-")
+
+    def report(slice_id, rows, name):
+        recipe = spark.createDataFrame([("r", name)], "recipe_id string, recipe_name string")
+        path = upsert_daily_report(spark, _log(spark, rows), slice_id, f"{work}/state", recipe, f"{work}/report")
+        return {r.event_day.day: (r.total_sessions, r.days_top_recipe) for r in spark.read.parquet(path).collect()}
+
+    first = [_view(1, "a", 1), _view(2, "b", 2), _view(3, "c", 4), _view(4, "d", 4)]
+    assert report(0, first, "old") == {1: (1, "old"), 2: (1, "old"), 4: (2, "old")}
+    # A late event moves the start of session c from the fourth to the third; the other days stay as stored.
+    late = {1: (1, "old"), 2: (1, "old"), 3: (1, "new"), 4: (1, "new")}
+    assert report(1, [_view(5, "c", 3), _view(1, "a", 1)], "new") == late
+    assert report(2, first, "newer") == late
+
+
+def test_repeated_event_without_a_time_is_stored_once(spark):
+    state = ClickLogState(spark, tempfile.mkdtemp(prefix="larder-untimed-"))
+    for batch in range(2):
+        state.apply(_log(spark, [_view(1, "a", None), _view(2, None, 1)]), batch)
+    assert state.events().count() == 2
