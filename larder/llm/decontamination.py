@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.llm.fm_index import FMIndex
 from larder.llm.text import WORD, utf8
@@ -113,7 +114,7 @@ def find_passages(
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    id_type = docs.schema[id_col].dataType.simpleString()
+    id_field = T.StructField("id", docs.schema[id_col].dataType)
     result = "n_words long, span_starts array<long>, span_ends array<long>, items array<string>"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for block in range(blocks):
@@ -121,7 +122,7 @@ def find_passages(
         phrases = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part.collect()])
         search = _searcher(phrases, window, shard_rows, last=block == blocks - 1)
         text = "" if block == blocks - 1 else "text string, "
-        rows = rows.mapInArrow(search, f"id {id_type}, {text}{result}")
+        rows = rows.mapInArrow(search, T.StructType([id_field, *T.StructType.fromDDL(text + result)]))
     return rows.withColumnRenamed("id", id_col)
 
 

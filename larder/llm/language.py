@@ -63,13 +63,19 @@ class LanguageModel:
 
 
 def train(
-    examples: list[tuple[bytes, str]], buckets: int = 2**15, size: int = 16, epochs: int = 3, rate: float = 0.5
+    examples: list[tuple[bytes, str]],
+    buckets: int = 2**15,
+    size: int = 16,
+    epochs: int = 3,
+    rate: float = 0.5,
+    least_steps: int = 10_000,
 ) -> LanguageModel:
     """Fit embeddings and linear layer by stochastic gradient descent, then calibrate.
 
     Every fifth text is kept for the calibration. The others are learned line by line, so that the model
-    also knows short texts. The rejection threshold is the lowest probability among correctly predicted
-    calibration texts, but at most one and a half times that of a blind guess.
+    also knows short texts. Small samples are read more than ``epochs`` times, until ``least_steps`` lines
+    have been learned from. The rejection threshold is the lowest probability among correctly predicted
+    calibration texts, but at most a sixth of the way from a blind guess to certainty.
     """
     languages = sorted({language for _, language in examples})
     rng = np.random.default_rng(0)
@@ -82,6 +88,7 @@ def train(
         for line in text.split(b"\n")
         if line.strip()
     ]
+    epochs = max(epochs, -(-least_steps // max(1, len(lines))))
     steps, done = max(1, epochs * len(lines)), 0
     for _ in range(epochs):
         for i in rng.permutation(len(lines)).tolist():
@@ -120,7 +127,8 @@ def _calibrated(model: LanguageModel, held: list[tuple[bytes, str]]) -> Language
         model.temperature = min((2.0 ** (i / 4) for i in range(-4, 17)), key=loss)
         best = probabilities(model.temperature)
         correct = best.argmax(axis=1) == right
-        model.reject_below = min(1.5 / len(model.languages), float(best.max(axis=1)[correct].min(initial=1)))
+        blind = 1 / len(model.languages)
+        model.reject_below = min(blind + (1 - blind) / 6, float(best.max(axis=1)[correct].min(initial=1)))
     return model
 
 
