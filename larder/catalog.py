@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans.clicklog import events, recipes as views, sessions
-from larder.plans.orders import urgent
-from larder.plans.places import anchors, contacts, depots, geocode, identity, marketing, suppliers
-from larder.plans.recipes import catalog as recipes
+from larder.plans.clicklog import events, forecast, journeys, recipes as views, sessions
+from larder.plans.orders import urgent, value
+from larder.plans.places import anchors, campaign, contacts, demand, depots, geocode, golden, identity, marketing, repair, suppliers
+from larder.plans.recipes import catalog as recipes, search
 from larder.plans.survey import preferences
 from larder.streaming import clicklog as streams
 
@@ -42,6 +42,10 @@ QUERIES: dict[str, Query] = {
     "customer_marketing_sheet": marketing.customer_marketing_sheet,
     "customer_identity_clusters": identity.customer_identity_clusters,
     "depot_site_kmeans": depots.depot_site_kmeans,
+    "campaign_mailing_list": campaign.campaign_mailing_list,
+    "customer_golden_records": golden.customer_golden_records,
+    "address_city_repair": repair.address_city_repair,
+    "place_demand_map": demand.place_demand_map,
     # survey
     "recipe_recommendation": preferences.recipe_recommendation,
     "active_preference_counts": preferences.active_preference_counts,
@@ -55,6 +59,7 @@ QUERIES: dict[str, Query] = {
     "recipe_tag_index": recipes.recipe_tag_index,
     "tag_first_recipe": recipes.tag_first_recipe,
     "recipe_catalog_clean": recipes.recipe_catalog_clean,
+    "recipe_search_index": search.recipe_search_index,
     # click log
     "click_log_ingest": events.click_log_ingest,
     "invalid_event_payloads": events.invalid_event_payloads,
@@ -81,6 +86,9 @@ QUERIES: dict[str, Query] = {
     "approx_top_recipes": views.approx_top_recipes,
     "late_event_report": views.late_event_report,
     "recipe_coview_pagerank": views.recipe_coview_pagerank,
+    "next_recipe_moves": journeys.next_recipe_moves,
+    "search_term_outcomes": journeys.search_term_outcomes,
+    "recipe_demand_forecast": forecast.recipe_demand_forecast,
     # streaming and incremental
     "click_log_stream_ingest": streams.click_log_stream_ingest,
     "hourly_event_counts": streams.hourly_event_counts,
@@ -92,6 +100,7 @@ QUERIES: dict[str, Query] = {
     "customer_urgent_line_ranks": urgent.customer_urgent_line_ranks,
     "segment_priority_order_counts": urgent.segment_priority_order_counts,
     "part_urgent_revenue": urgent.part_urgent_revenue,
+    "customer_value_scores": value.customer_value_scores,
 }
 
 

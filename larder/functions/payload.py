@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The payload is read as the first element of a list that ends with a marker. Any text around the payload
 # then makes the list invalid, longer, or end before the marker.
-_FIELDS = "array<struct<event variant, recipe_id variant, end boolean>>"
+_FIELDS = ("event", "recipe_id")
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -23,13 +23,14 @@ def strict_json(col: Column | str) -> Column:
     return F.when(whole, F.get(items, F.lit(0)))
 
 
-def parse_payload(col: Column | str) -> Column:
-    """The payload's ``event`` and ``recipe_id`` fields as variants (one parse per payload).
+def parse_payload(col: Column | str, *more: str) -> Column:
+    """The payload's ``event``, ``recipe_id`` and ``more`` fields as variants (one parse per payload).
 
     Select this into its own column before reading fields from it with :func:`payload_columns`:
     Spark then parses each payload once instead of once per field.
     """
-    return F.from_json(F.concat(F.lit("["), _raw(col), F.lit(',{"end":true}]')), _FIELDS, _STRICT)
+    fields = ", ".join(f"{name} variant" for name in (*_FIELDS, *more))
+    return F.from_json(F.concat(F.lit("["), _raw(col), F.lit(',{"end":true}]')), f"array<struct<{fields}, end boolean>>", _STRICT)
 
 
 def payload_columns(parsed: Column) -> tuple[Column, Column, Column]:

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.sources.store import new_run_dir, write_snapshot
 from larder.sources.tables import read_table
 
 
+def address_problem(email: str) -> Column:
+    """``missing`` or ``invalid`` for a trimmed address that can't be written to, else NULL."""
+    parts = F.split(email, "@", -1)
+    well_formed = (
+        (F.size(parts) == 2)
+        & (F.length(F.get(parts, 0)) > 0)
+        & (F.length(F.get(parts, 1)) > 0)
+        & F.contains(F.get(parts, 1), F.lit("."))
+    )
+    return F.when(F.col(email).isNull() | (F.col(email) == ""), F.lit("missing")).when(~well_formed, F.lit("invalid"))
+
+
 def clean_contacts(customers: DataFrame) -> DataFrame:
     """Trimmed names, normalised e-mail and a status: missing, invalid, shared or ok.
 
@@ -23,19 +35,8 @@ def clean_contacts(customers: DataFrame) -> DataFrame:
     )
     counts = c.where(F.col("email").isNotNull()).groupBy("email").agg(F.count("*").alias("__holders"))
     c = c.join(counts, "email", "left")
-    parts = F.split("email", "@", -1)
-    well_formed = (
-        (F.size(parts) == 2)
-        & (F.length(F.get(parts, 0)) > 0)
-        & (F.length(F.get(parts, 1)) > 0)
-        & F.contains(F.get(parts, 1), F.lit("."))
-    )
-    status = (
-        F.when(F.col("email").isNull() | (F.col("email") == ""), F.lit("missing"))
-        .when(~well_formed, F.lit("invalid"))
-        .when(F.col("__holders") > 1, F.lit("shared"))
-        .otherwise(F.lit("ok"))
-    )
+    shared = F.when(F.col("__holders") > 1, F.lit("shared"))
+    status = F.coalesce(address_problem("email"), shared, F.lit("ok"))
     return c.select("customer_id", "first_name", "last_name", "email", status.alias("email_status"))
 
 
