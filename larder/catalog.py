@@ -94,6 +94,7 @@ QUERIES: dict[str, Query] = {
     "hourly_event_counts": streams.hourly_event_counts,
     "daily_session_report_stream": streams.daily_session_report_stream,
     "daily_report_upsert": streams.daily_report_upsert,
+    "abandoned_carts": streams.abandoned_carts,
     # orders
     "urgent_order_top_parts": urgent.urgent_order_top_parts,
     "urgent_top_parts_all_segments": urgent.urgent_top_parts_all_segments,

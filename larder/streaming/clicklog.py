@@ -11,6 +11,7 @@ root folder:
 ``session_figures/`` per-batch, additive per-session figures (first/last time, searches, views)
 ``day_recipes/``     per-batch counts of events per day and recipe id
 ``hourly/``          per-batch counts of events per clock hour and event kind
+``cart_steps/``      per-batch counts of cart additions and checkouts per session and time
 
 New events are found by an anti-join against the stored events of the days the batch touches,
 so a replayed batch, a repeated delivery hours later and a row three days late are all handled
@@ -23,6 +24,7 @@ counts twice. Readers combine the parts with min/max/sum; the figures are small
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -45,6 +47,7 @@ from larder.sources.store import (
     write_snapshot,
 )
 from larder.sources.tables import SCHEMAS, read_table, table_path
+from larder.streaming.carts import cart_steps, open_carts
 
 _SCHEMAS = {
     "events": "event_id bigint, session_id string, event_timestamp timestamp_ntz, event_type string, "
@@ -57,6 +60,7 @@ _SCHEMAS = {
     "views bigint, batch_id bigint",
     "day_recipes": "event_day date, recipe_id string, n bigint, batch_id bigint",
     "hourly": "window_start timestamp_ntz, event_type string, events bigint, batch_id bigint",
+    "cart_steps": "session_id string, recipe_id string, event_timestamp timestamp_ntz, checkout boolean, n bigint, batch_id bigint",
 }
 
 
@@ -138,6 +142,7 @@ class ClickLogState:
         readable = self.of_days("events", days).where(F.col("batch_id") == batch_id)
         hourly = readable.groupBy(hour_start("event_timestamp").alias("window_start"), "event_type")
         self._add("hourly", hourly.agg(F.count("*").alias("events")), batch_id)
+        self._add("cart_steps", cart_steps(readable), batch_id)
 
     # Views over the state.
 
@@ -189,16 +194,24 @@ def start_click_log_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    after_batch: Callable[[ClickLogState, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the streaming job that folds arriving log files into the state at ``state_root``.
 
     Progress is kept in ``checkpoint``; a restarted query resumes after the last committed batch.
-    With ``available_now`` the query processes what has arrived and stops.
+    With ``available_now`` the query processes what has arrived and stops. ``after_batch`` is called with
+    the state and the batch id once a batch is folded in, and again if the batch is repeated.
     """
     state = ClickLogState(spark, state_root)
+
+    def fold(df: DataFrame, batch_id: int) -> None:
+        state.apply(df, batch_id)
+        if after_batch:
+            after_batch(state, batch_id)
+
     writer = (
         read_log_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: state.apply(df, batch_id))
+        .writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -262,3 +275,33 @@ def daily_report_upsert(spark: SparkSession, tables_dir: str, files_per_run: int
         arrived = spark.read.schema(SCHEMAS["website_activity"]).parquet(*files[start : start + files_per_run])
         path = upsert_daily_report(spark, arrived, number, f"{run}/state", recipe, f"{run}/report")
     return spark.read.parquet(path)
+
+
+def upsert_open_carts(state: ClickLogState, batch_id: int, table_root: str) -> str:
+    """Bring the stored table of open carts up to date with a batch that the state has taken in.
+
+    The carts of the batch's sessions are worked out anew and replace their stored rows, so a late
+    checkout withdraws what it paid for. Other sessions keep their rows, and repeating a batch changes nothing.
+    """
+    touched = state.of_batch("cart_steps", batch_id).select("session_id").distinct()
+    carts = open_carts(state.read("cart_steps").join(touched, "session_id", "left_semi"))
+    stored = current_snapshot_path(state.spark, table_root)
+    if stored:
+        carts = carts.unionByName(state.spark.read.parquet(stored).join(touched, "session_id", "left_anti"))
+    return write_snapshot(carts, table_root)
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipes left in the cart without a later checkout, kept current by the streaming job."""
+    run = new_run_dir(spark, "abandoned_carts")
+    query = start_click_log_stream(
+        spark,
+        table_path(tables_dir, "website_activity"),
+        f"{run}/state",
+        f"{run}/checkpoint",
+        after_batch=lambda state, batch_id: upsert_open_carts(state, batch_id, f"{run}/carts"),
+    )
+    query.awaitTermination()
+    stored = current_snapshot_path(spark, f"{run}/carts")
+    # A log without rows gives no batch, and so no stored table.
+    return spark.read.parquet(stored) if stored else open_carts(ClickLogState(spark, f"{run}/state").read("cart_steps"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.plans.clicklog.events import all_events, clean_events, invalid_payloads
 from larder.plans.clicklog.sessions import daily_report
 from larder.sources.tables import read_table
-from larder.streaming.clicklog import ClickLogState, start_click_log_stream, upsert_daily_report
+from larder.streaming.clicklog import ClickLogState, start_click_log_stream, upsert_daily_report, upsert_open_carts
 from tests.oracle import normalise
 
 
@@ -123,3 +123,25 @@ def test_repeated_event_without_a_time_is_stored_once(spark):
     for batch in range(2):
         state.apply(_log(spark, [_view(1, "a", None), _view(2, None, 1)]), batch)
     assert state.events().count() == 2
+
+
+def test_late_checkout_withdraws_stored_carts(spark):
+    def step(event, session, kind, hour, recipe=None):
+        payload = f'{{"event": "{kind}", "recipe_id": "{recipe}"}}' if recipe else f'{{"event": "{kind}"}}'
+        return event, session, datetime(2026, 3, 1, hour), payload
+
+    root = tempfile.mkdtemp(prefix="larder-carts-")
+    state = ClickLogState(spark, f"{root}/state")
+    # A session and its purchases made up for the test.
+    first = [step(1, "s", "add_to_cart", 9, "a"), step(2, "s", "add_to_cart", 12, "b"), step(3, "t", "add_to_cart", 9, "a")]
+    late = [step(4, "s", "checkout", 10), step(2, "s", "add_to_cart", 12, "b"), step(5, "s", "add_to_cart", 13, "b"), step(6, "u", "checkout", 9)]
+    state.apply(_log(spark, first), 0)
+    stored = spark.read.parquet(upsert_open_carts(state, 0, f"{root}/carts"))
+    assert sorted((r["session_id"], r["recipe_id"]) for r in stored.collect()) == [("s", "a"), ("s", "b"), ("t", "a")]
+    for _ in range(2):  # a repeated batch changes nothing
+        state.apply(_log(spark, late), 1)
+        stored = spark.read.parquet(upsert_open_carts(state, 1, f"{root}/carts"))
+        assert sorted(map(tuple, stored.collect())) == [
+            ("s", "b", 2, datetime(2026, 3, 1, 12), datetime(2026, 3, 1, 13)),
+            ("t", "a", 1, datetime(2026, 3, 1, 9), datetime(2026, 3, 1, 9)),
+        ]
