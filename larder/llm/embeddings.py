@@ -4,9 +4,12 @@ Equal vectors are merged first, so the search sees each direction once. A first
 from comparing vectors that fall on the same sides of random planes. It is then refined by NN-descent:
 the neighbours of a vector's neighbours are likely its neighbours too, so everything around each vector
 is compared and better neighbours replace worse ones. Lists filled with links alone are saturated and
-get more room. The links found for a set of test vectors are audited against all vectors, and the
-refinement goes on with new planes while too many are missing. Finally the links inside each connected
-component are counted exactly, block by block, so lists never have to hold a large cluster.
+get more room. Vectors in tight groups may still list nothing but their own group, so the connected
+components are searched for links to each other, with lists that leave out the own component, until no
+more are joined. The links found for a set of test vectors are audited against all vectors, and the search
+is repeated with new planes while too many are missing; if that doesn't help, all pairs are compared.
+Finally the links inside each connected component are counted exactly, block by block, so lists never have
+to hold a large cluster.
 """
 
 from __future__ import annotations
@@ -63,16 +66,16 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
 def _compare(members: DataFrame, most: int) -> DataFrame:
     """Compare all members of each ``pivot``; return the pairs that can enter a member's list.
 
-    ``members`` has pivot, node, unit and floor, the cosine that a new neighbour has to exceed. A member
-    gets its ``most`` best pairs from each pivot.
+    ``members`` has pivot, node, group, unit and floor, the cosine that a new neighbour has to exceed.
+    Members of one group are no neighbours. A member gets its ``most`` best pairs from each pivot.
     """
 
     def pairs(batches):
         for group in groups(batches):
-            nodes, units = group.column(1).to_numpy(), _matrix(group.column(2))
+            nodes, own, units = group.column(1).to_numpy(), group.column(2).to_numpy(), _matrix(group.column(3))
             cosines = units @ units.T
-            cosines[nodes[:, None] == nodes] = -2
-            wanted = cosines > group.column(3).to_numpy()[:, None]
+            cosines[own[:, None] == own] = -2
+            wanted = cosines > group.column(4).to_numpy()[:, None]
             if len(nodes) > most + 1:
                 wanted &= cosines >= np.partition(cosines, -most, axis=1)[:, -most, None]
             a, b = np.nonzero(wanted)
@@ -80,17 +83,18 @@ def _compare(members: DataFrame, most: int) -> DataFrame:
                 [pa.array(nodes[a]), pa.array(nodes[b]), pa.array(cosines[a, b])], names=["node", "other", "cosine"]
             )
 
-    return gathered(members.select("pivot", "node", "unit", "floor"), "pivot").mapInArrow(pairs, _EDGE)
+    return gathered(members.select("pivot", "node", "group", "unit", "floor"), "pivot").mapInArrow(pairs, _EDGE)
 
 
 def _leaves(vectors: DataFrame, trees: range) -> DataFrame:
-    """``pivot, node, unit``: vectors on the same sides of random planes, in blocks of bounded size."""
+    """``pivot, node, group, unit``: vectors on the same sides of random planes, in blocks of bounded size."""
 
     def sides(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            spaces, nodes, units, planes = batch.columns[0], batch.columns[1], batch.columns[2].to_pylist(), batch.columns[3]
+            spaces, nodes, within, units, planes = batch.columns
+            units = units.to_pylist()
             sizes = np.array([len(u) // 8 for u in units])
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
@@ -100,19 +104,19 @@ def _leaves(vectors: DataFrame, trees: range) -> DataFrame:
                     normals = np.random.default_rng(tree).standard_normal((48, size)).T
                     bits = (rows @ normals > 0) & (np.arange(48) < used[:, None])
                     codes = bits @ (1 << np.arange(48))
-                    arrays = [spaces.take(own), nodes.take(own), pa.array([units[i] for i in own], pa.binary())]
+                    arrays = [spaces.take(own), nodes.take(own), within.take(own), pa.array([units[i] for i in own], pa.binary())]
                     yield pa.RecordBatch.from_arrays(
                         [*arrays, pa.array(codes), pa.array(np.full(len(own), tree))],
-                        names=["space", "node", "unit", "code", "tree"],
+                        names=["space", "node", "group", "unit", "code", "tree"],
                     )
 
     sizes = vectors.groupBy("space").agg(F.ceil(F.log2(F.count("*") / F.lit(_BLOCK / 2))).alias("planes"))
-    split = vectors.join(sizes, "space").select("space", "node", "unit", F.greatest("planes", F.lit(0)).alias("planes"))
-    coded = split.mapInArrow(sides, "space long, node long, unit binary, code long, tree long")
+    split = vectors.join(sizes, "space").select("space", "node", "group", "unit", F.greatest("planes", F.lit(0)).alias("planes"))
+    coded = split.mapInArrow(sides, "space long, node long, group long, unit binary, code long, tree long")
     leaf = ["tree", "space", "code"]
     blocks = coded.groupBy(*leaf).agg(F.ceil(F.count("*") / F.lit(_BLOCK)).alias("blocks"))
     block = F.pmod(F.xxhash64("node", "tree"), F.col("blocks"))
-    return coded.join(blocks, leaf).select(F.xxhash64(*leaf, block).alias("pivot"), "node", "unit")
+    return coded.join(blocks, leaf).select(F.xxhash64(*leaf, block).alias("pivot"), "node", "group", "unit")
 
 
 def _best(pairs: DataFrame, room: int, most: int, threshold: float) -> DataFrame:
@@ -125,7 +129,7 @@ def _best(pairs: DataFrame, room: int, most: int, threshold: float) -> DataFrame
 
 
 def neighbour_graph(vectors: DataFrame, threshold: float, room: int, most: int, rounds: int, trees: range) -> DataFrame:
-    """``node, other, cosine, round``: the nearest neighbours of every vector after NN-descent."""
+    """``node, other, cosine, round``: the nearest neighbours of every vector outside its ``group``, after NN-descent."""
     start = _compare(_leaves(vectors, trees).withColumn("floor", F.lit(-1.5)), room)
     graph = materialize(_best(start.withColumn("round", F.lit(0)), room, most, threshold), "neighbours")
     for number in range(1, rounds + 1):
@@ -140,7 +144,8 @@ def neighbour_graph(vectors: DataFrame, threshold: float, room: int, most: int,
         fresh = around.groupBy("pivot").agg(F.max("round").alias("last")).where(F.col("last") == number - 1)
         around = around.join(fresh, "pivot").select("pivot", "node")
         around = around.unionByName(fresh.select("pivot", F.col("pivot").alias("node")))
-        members = around.join(vectors.select("node", "unit"), "node").join(floors, "node")
+        members = around.join(vectors.select("node", "group", "unit"), "node").join(floors, "node", "left")
+        members = members.fillna(-1.5, "floor")
         found = _compare(members, most).withColumn("round", F.lit(number))
         graph = materialize(_best(graph.unionByName(found), room, most, threshold), "neighbours")
         if graph.where(F.col("round") == number).isEmpty():
@@ -175,6 +180,45 @@ def audited_recall(vectors: DataFrame, components: DataFrame, threshold: float,
     return hits / total if total else 1.0
 
 
+def _met(members: DataFrame, group: str) -> DataFrame:
+    """``pair, node, unit, copies, side``: each group in blocks that meet themselves and each other once."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / F.lit(_BLOCK)).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    met = members.join(sizes, group).withColumn("block", block)
+    met = met.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pair = F.xxhash64(group, F.least("block", "with"), F.greatest("block", "with"))
+    side = F.when(F.col("block") <= F.col("with"), 0).otherwise(1).cast("long")
+    return gathered(met.select(pair.alias("pair"), "node", "unit", "copies", side.alias("side")), "pair")
+
+
+def all_pairs_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``node, other``: links that join the same vectors as all links do, from comparing every pair of a space."""
+
+    def spanning(batches):
+        for group in groups(batches):
+            nodes, units = group.column(1).to_numpy(), _matrix(group.column(2))
+            near, unseen, ends = units @ units.T >= threshold, np.ones(len(nodes), bool), []
+            for start in range(len(nodes)):
+                stack = [start] if unseen[start] else []
+                unseen[start] = False
+                while stack:
+                    at = stack.pop()
+                    reached = np.flatnonzero(near[at] & unseen)
+                    unseen[reached] = False
+                    ends += [(at, to) for to in reached.tolist()]
+                    stack += reached.tolist()
+            a, b = np.array(ends, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], names=["node", "other"])
+
+    return _met(vectors, "space").mapInArrow(spanning, "node long, other long")
+
+
+def _joined(links: DataFrame) -> DataFrame:
+    """``node, component`` of all vectors that have a link."""
+    ends = links.select(F.explode(F.array("node", "other")).alias("node"), F.concat_ws("-", "node", "other").alias("link"))
+    return connected_components(ends.select("node"), ends, "node", "link")
+
+
 def _links_inside(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """``node, links``: for each member of a component, all vectors of it within the threshold."""
 
@@ -186,14 +230,7 @@ def _links_inside(vectors: DataFrame, components: DataFrame, threshold: float) -
             near &= (nodes[:, None] != nodes) if (side == 0).all() else (side[:, None] != side)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(near @ copies)], names=["node", "links"])
 
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / F.lit(_BLOCK)).alias("blocks"))
-    members = components.join(sizes, "component").join(vectors, "node")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    # Each block meets itself and every other block of its component once.
-    met = members.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pair = F.xxhash64("component", F.least("block", "with"), F.greatest("block", "with"))
-    side = F.when(F.col("block") <= F.col("with"), 0).otherwise(1).cast("long")
-    rows = gathered(met.select(pair.alias("pair"), "node", "unit", "copies", side.alias("side")), "pair")
+    rows = _met(components.join(vectors, "node"), "component")
     return rows.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
@@ -211,7 +248,8 @@ def embedding_duplicates(
     """Link vectors of one label whose cosine is at least ``threshold``.
 
     ``room`` neighbours are kept per vector, and up to ``most`` while they are all links. While the audit
-    finds less than ``recall`` of the links, the search is repeated with other planes, three times at most.
+    finds less than ``recall`` of the links, the search is repeated with other planes, three times at most;
+    after that all pairs are compared.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable by links, its own included) and ``kept`` (whether that is its own). Vectors
@@ -228,13 +266,21 @@ def embedding_duplicates(
     vectors = materialize(distinct_vectors(rows.where("usable")), "vectors")
     near = None
     for attempt in range(4):
-        graph = neighbour_graph(vectors, threshold, room, most, rounds, range(4 * attempt, 4 * attempt + 4))
-        found = graph.where(F.col("cosine") >= threshold).select("node", "other")
-        near = found if near is None else near.unionByName(found)
-        ends = near.select(F.explode(F.array("node", "other")).alias("node"), F.concat_ws("-", "node", "other").alias("link"))
-        components = connected_components(ends.select("node"), ends, "node", "link")
+        trees = range(4 * attempt, 4 * attempt + 4)
+        searched = vectors.withColumn("group", F.col("node"))
+        while True:
+            graph = neighbour_graph(searched, threshold, room, most, rounds, trees)
+            found = graph.where(F.col("cosine") >= threshold).select("node", "other")
+            if near is not None and found.isEmpty():
+                break
+            near = found if near is None else near.unionByName(found)
+            components = _joined(near)
+            # Two vectors may both list their own groups alone, so groups are searched for links to others.
+            searched = vectors.join(components.withColumnRenamed("component", "group"), "node")
         if audited_recall(vectors, components, threshold) >= recall:
             break
+    else:
+        components = _joined(all_pairs_links(vectors, threshold))
     counted = _links_inside(vectors, components, threshold)
     classes = (
         vectors.select("content", "node", "copies")

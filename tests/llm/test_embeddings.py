@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from larder.llm.embeddings import embedding_duplicates
+from larder.llm.embeddings import all_pairs_links, distinct_vectors, embedding_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, links int"
 
@@ -41,5 +41,33 @@ def test_equals_all_pairs(spark):
     assert sorted(map(tuple, found)) == expected(rows)
 
 
+def tight_groups():
+    """In each label, tight groups of one size in a row, each linked to the next but far from the others."""
+    rng, rows = np.random.default_rng(4), []
+    for label, (groups, size) in enumerate(((2, 10), (2, 40), (4, 12))):
+        for angle in np.arange(groups) * np.arccos(0.95):
+            for _ in range(size):
+                vector = np.array([np.cos(angle), np.sin(angle), *[0.0] * 14]) + 0.005 * rng.standard_normal(16)
+                rows.append((len(rows), vector.tolist(), label, "x", 1))
+    return rows
+
+
+def test_joins_tight_groups(spark):
+    rows = tight_groups()
+    found = embedding_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == expected(rows)
+
+
+def test_all_pairs_links_join_everything(spark):
+    rows = tight_groups()
+    columns = "vec_id as id", "label", "embedding as vector", "struct(vec_id) as content"
+    vectors = distinct_vectors(spark.createDataFrame(rows, SCHEMA).selectExpr(*columns))
+    group = {r[0]: r[0] for r in rows}
+    for a, b in all_pairs_links(vectors, 0.93).collect():
+        old, new = group[a], group[b]
+        group = {k: min(old, new) if g in (old, new) else g for k, g in group.items()}
+    assert group == {r[0]: r[2] for r in expected(rows)}
+
+
 def test_takes_an_empty_table(spark):
     assert embedding_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
