@@ -153,8 +153,23 @@ def neighbour_graph(vectors: DataFrame, threshold: float, room: int, most: int,
     return graph
 
 
-def audited_recall(vectors: DataFrame, components: DataFrame, threshold: float, tests: int = 256) -> float:
-    """Share of the links of ``tests`` vectors that lie inside a component, from comparing them with all."""
+def audited_recall(
+    vectors: DataFrame, components: DataFrame, threshold: float, linked: int = 100, tests: int = 1024, most_tests: int = 16_384
+) -> float:
+    """Mean share of a test vector's links that lie inside its component, from comparing it with all vectors.
+
+    Every test vector with a link counts the same, however many it has. Where links are rare, more vectors
+    than ``tests`` are tested, until ``linked`` of them have a link or ``most_tests`` are reached.
+    """
+    while True:
+        found, recall = _tested(vectors, components, threshold, tests)
+        if found >= linked or tests >= most_tests:
+            return recall
+        tests = min(4 * tests, most_tests)
+
+
+def _tested(vectors: DataFrame, components: DataFrame, threshold: float, tests: int) -> tuple[int, float]:
+    """How many of ``tests`` vectors have a link, and the mean share of their links inside a component."""
     chosen = vectors.orderBy(F.xxhash64("node")).limit(tests).select("node", "space", "unit").collect()
     queries = [(r["node"], r["space"], np.frombuffer(r["unit"])) for r in chosen]
 
@@ -165,19 +180,19 @@ def audited_recall(vectors: DataFrame, components: DataFrame, threshold: float,
             for space in {space for _, space, _ in queries}:
                 own = np.flatnonzero(spaces == space)
                 tested = [(node, unit) for node, of, unit in queries if of == space]
-                if len(own):
-                    near = _matrix(units.take(pa.array(own))) @ np.array([unit for _, unit in tested]).T >= threshold
-                    found += [(nodes[own[i]], tested[j][0]) for i, j in zip(*np.nonzero(near)) if nodes[own[i]] != tested[j][0]]
+                against = np.array([unit for _, unit in tested]).T
+                for some in (own[i : i + _BLOCK] for i in range(0, len(own), _BLOCK)):
+                    near = _matrix(units.take(pa.array(some))) @ against >= threshold
+                    found += [(nodes[some[i]], tested[j][0]) for i, j in zip(*np.nonzero(near)) if nodes[some[i]] != tested[j][0]]
             arrays = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(arrays, names=["node", "other"])
 
     links = vectors.select("node", "space", "unit").mapInArrow(compare, "node long, other long")
     other = components.select(F.col("node").alias("other"), F.col("component").alias("its"))
-    total, hits = (
-        links.join(components, "node", "left").join(other, "other", "left")
-        .agg(F.count("*"), F.count_if(F.col("component") == F.col("its"))).first()
-    )
-    return hits / total if total else 1.0
+    inside = F.coalesce(F.col("component") == F.col("its"), F.lit(False)).cast("double")
+    shares = links.join(components, "node", "left").join(other, "other", "left").groupBy("other").agg(F.avg(inside).alias("share"))
+    found, recall = shares.agg(F.count("*"), F.avg("share")).first()
+    return found, recall if found else 1.0
 
 
 def _met(members: DataFrame, group: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from larder.llm.embeddings import all_pairs_links, distinct_vectors, embedding_duplicates
+from larder.llm.embeddings import all_pairs_links, audited_recall, distinct_vectors, embedding_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, links int"
 
@@ -69,5 +69,22 @@ def test_all_pairs_links_join_everything(spark):
     assert group == {r[0]: r[2] for r in expected(rows)}
 
 
+def test_audit_sees_rare_and_small_groups(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(32).tolist(), 0) for i in range(6000)]
+    pairs = [(6000 + i, (np.array(rows[i][1]) + 0.01).tolist(), 0) for i in range(12)]
+    large = [(7000 + i, (np.array(rows[100][1]) + 0.01 * rng.standard_normal(32)).tolist(), 0) for i in range(200)]
+    columns = "id", "label", "vector", "struct(id) as content"
+
+    def recall(rows, components):
+        vectors = distinct_vectors(spark.createDataFrame(rows, "id long, vector array<double>, label int").selectExpr(*columns))
+        return audited_recall(vectors, spark.createDataFrame(components, "node long, component long"), 0.93)
+
+    # No link was found, though there are a few.
+    assert recall(rows + pairs, [(-1, -1)]) == 0
+    # The large group was found whole, but none of the pairs.
+    assert recall(rows + pairs + large, [(r[0], 100) for r in [rows[100], *large]]) < 0.95
+
+
 def test_takes_an_empty_table(spark):
     assert embedding_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
