@@ -29,7 +29,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _BLOCKS = set("address article blockquote dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split())
 _NO_TEXT = set("head nav header footer aside form button select dialog menu audio video canvas object".split())
-# Words in class, id and role attributes of parts that hold no article text.
+# Names in class, id and role attributes of parts that hold no article text.
 _NO_ARTICLE = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related "
@@ -64,8 +64,10 @@ def _parse(page: str) -> _Element:
             inner = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name not in _INLINE), 0)
             if stack[inner].name == "p" or name == stack[inner].name == "li":
                 del stack[inner:]
-        words = {w for m in _ROLE.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        element = _Element(name, name in _NO_TEXT or bool(words & _NO_ARTICLE))
+        words = {w for m in _ROLE.finditer(tag[4]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+        # The names on a whole page or article tell what it has beside its text, such as a sidebar.
+        whole = name in ("html", "body", "main") or name == "article" and all(e.name != "article" for e in stack)
+        element = _Element(name, name in _NO_TEXT or not whole and bool(words & _NO_ARTICLE))
         element.article = name in ("article", "main") or "main" in words and name not in ("html", "body")
         stack[-1].children.append(element)
         if name not in _VOID and not tag[4].endswith("/"):

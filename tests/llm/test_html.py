@@ -39,5 +39,15 @@ def test_recurring_subtrees_are_template(spark):
     assert found[20] == "Our site name\nStory c is new.\nCall us"
 
 
+def test_names_on_whole_pages_and_articles(spark):
+    pages = [
+        "<body class='has-sidebar'><p>text</p></body>",
+        "<html class='no-ads'><body class='header-fixed sidebar'><p>text</p><div class='sidebar'>more</div></body>",
+        "<article class='post comments-open share'><p>text</p><article class='comment'>first!</article></article>",
+        "<main id='share'><div class='share-price'>text</div></main>",
+    ]
+    assert texts(spark, [(i, "u", page, "x", 1) for i, page in enumerate(pages)]) == dict.fromkeys(range(4), "text")
+
+
 def test_takes_an_empty_table(spark):
     assert texts(spark, []) == {}
