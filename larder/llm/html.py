@@ -1,6 +1,6 @@
 """The main text of web pages, without the templates of their sites.
 
-Element subtrees are hashed and counted per host: a subtree that recurs on many different pages of a
+Element subtrees are hashed and counted per host: a subtree that recurs on a large share of the pages of a
 host belongs to the site's template, not to a page. Template subtrees are deleted, and so is what its
 markup declares to be no article text: navigation, headers, footers, asides, forms, scripts, styles,
 adverts, notices and reader comments. Where a page marks its article, only that part is read, and
@@ -143,13 +143,14 @@ def _host(url: str) -> F.Column:
 
 
 def extract_main_text(
-    pages: DataFrame, template_pages: int = 5, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame, template_pages: int = 5, template_share: float = 0.5, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """Extract the article text of every page.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
     by a line feed in page order. On pages that mark no article, subtrees found on at least
-    ``template_pages`` different pages of the host are deleted; exact copies of a page count once.
+    ``template_pages`` different pages of the host, and on at least the share ``template_share`` of them, are
+    deleted; exact copies of a page count once.
 
     Returns every row with all its columns in the struct ``row``, and beside it ``main_text`` (empty if
     there is none). A null or empty page has no text; pages without a readable host are one host.
@@ -172,7 +173,9 @@ def extract_main_text(
         .select("host", "content", F.explode("subtrees").alias("subtree"))
     )
     recurring = held.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
-    template = recurring.where(F.col("pages") >= template_pages).select("host", "subtree")
+    sizes = pages.groupBy(_host(url_col).alias("host")).agg(F.count_distinct(content).alias("all"))
+    recurring = recurring.where(F.col("pages") >= template_pages).join(sizes, "host")
+    template = recurring.where(F.col("pages") >= template_share * F.col("all")).select("host", "subtree")
     lost = held.join(template, ["host", "subtree"]).groupBy("host", "content").agg(F.collect_set("subtree").alias("template"))
 
     @F.arrow_udf("string")

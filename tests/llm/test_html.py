@@ -39,6 +39,12 @@ def test_recurring_subtrees_are_template(spark):
     assert found[20] == "Our site name\nStory c is new.\nCall us"
 
 
+def test_large_hosts_keep_repeated_headings(spark):
+    page = "<div><p>About us</p></div><div><h2>{}</h2><p>Story {}.</p></div>"
+    rows = [(i, f"https://a.example/{i}", page.format(f"Part {i % 10}", i), "x", 1) for i in range(80)]
+    assert texts(spark, rows) == {i: f"Part {i % 10}\nStory {i}." for i in range(80)}
+
+
 def test_names_on_whole_pages_and_articles(spark):
     pages = [
         "<body class='has-sidebar'><p>text</p></body>",
