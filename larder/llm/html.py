@@ -3,8 +3,8 @@
 Element subtrees are hashed and counted per host: a subtree that recurs on a large share of the pages of a
 host belongs to the site's template, not to a page. Template subtrees are deleted, and so is what its
 markup declares to be no article text: navigation, headers, footers, asides, forms, scripts, styles,
-adverts, notices and reader comments. Where a page marks its article, only that part is read, and
-repetition is no reason to delete anything in it.
+adverts, notices and reader comments. Where a page marks its article, only that part is read. Boxes of the
+template are deleted in it too, but repeated prose (paragraphs, headings, quotes) stays.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _BLOCKS = set("address article blockquote dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split())
 _NO_TEXT = set("head nav header footer aside form button select dialog menu audio video canvas object".split())
+# Elements that stay in a marked article however often they recur.
+_PROSE = set("article main p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption td th tr".split())
 # Names in class, id and role attributes of parts that hold no article text.
 _NO_ARTICLE = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -108,8 +110,8 @@ def _hash_subtrees(root: _Element) -> set[int]:
     return found
 
 
-def _text(roots: list[_Element], template: set[int]) -> str:
-    """Blocks of text in page order, one per line."""
+def _text(roots: list[_Element], template: set[int], spared: set[str] = frozenset()) -> str:
+    """Blocks of text in page order, one per line, without template subtrees other than ``spared`` elements."""
     blocks, open_block = [], []
 
     def close():
@@ -124,7 +126,7 @@ def _text(roots: list[_Element], template: set[int]) -> str:
             close()
         elif isinstance(node, str):
             open_block.append(node)
-        elif node.dropped and node not in roots or node.hash in template:
+        elif node.dropped and node not in roots or node.hash in template and node.name not in spared:
             continue
         elif node.name == "br":
             open_block.append(" ")
@@ -148,9 +150,9 @@ def extract_main_text(
     """Extract the article text of every page.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
-    by a line feed in page order. On pages that mark no article, subtrees found on at least
-    ``template_pages`` different pages of the host, and on at least the share ``template_share`` of them, are
-    deleted; exact copies of a page count once.
+    by a line feed in page order. Subtrees found on at least ``template_pages`` different pages of the host,
+    and on at least the share ``template_share`` of them, are deleted; exact copies of a page count once. In
+    a marked article that holds for boxes only, not for prose, and not if no text would be left.
 
     Returns every row with all its columns in the struct ``row``, and beside it ``main_text`` (empty if
     there is none). A null or empty page has no text; pages without a readable host are one host.
@@ -161,8 +163,7 @@ def extract_main_text(
         for batch in batches:
             found = []
             for page in batch.column(2).to_pylist():
-                root = _parse(page or "")
-                found.append([] if _articles(root) else sorted(_hash_subtrees(root)))
+                found.append(sorted(_hash_subtrees(_parse(page or ""))))
             arrays = [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, names=["host", "content", "subtrees"])
 
@@ -184,9 +185,12 @@ def extract_main_text(
         for page, template in zip(texts.to_pylist(), templates.to_pylist()):
             root = _parse(page or "")
             articles = _articles(root)
-            if template and not articles:
+            if template:
                 _hash_subtrees(root)
-            out.append(_text(articles or [root], set(template or ())))
+            if articles:
+                out.append(_text(articles, set(template or ()), _PROSE) or _text(articles, set()))
+            else:
+                out.append(_text([root], set(template or ())))
         return pa.array(out, pa.string())
 
     rows = pages.select(F.struct("*").alias("row"), _host(url_col).alias("host"), content.alias("content"))

@@ -39,6 +39,16 @@ def test_recurring_subtrees_are_template(spark):
     assert found[20] == "Our site name\nStory c is new.\nCall us"
 
 
+def test_template_boxes_in_marked_articles(spark):
+    page = "<article><h2>Method</h2><p>Story {}.</p><div class='x1'><p>Read our <a>magazine</a></p></div></article>"
+    rows = [(i, f"https://a.example/{i}", page.format(i), "x", 1) for i in range(6)]
+    same = "<p>{}</p><article><div><p>The same story.</p></div></article>"
+    rows += [(10 + i, f"https://b.example/{i}", same.format(i), "x", 1) for i in range(6)]
+    found = texts(spark, rows)
+    assert [found[i] for i in range(6)] == [f"Method\nStory {i}." for i in range(6)]
+    assert {found[10 + i] for i in range(6)} == {"The same story."}
+
+
 def test_large_hosts_keep_repeated_headings(spark):
     page = "<div><p>About us</p></div><div><h2>{}</h2><p>Story {}.</p></div>"
     rows = [(i, f"https://a.example/{i}", page.format(f"Part {i % 10}", i), "x", 1) for i in range(80)]
