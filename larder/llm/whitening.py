@@ -190,8 +190,8 @@ def whitened_components(
     n, sums = F.lit(model.count).cast("long"), F.lit(model.sums.tolist()).cast("array<bigint>")
     apart = F.zip_with("row.vector", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    found = whiten(table, model, "vector")
-    found = found.select("row.id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    found = whiten(table, model, "vector").select("row.id", deviation.alias("deviation"), "whitened")
+    found = found.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
     return found.select(
         F.col("id").alias(id_col),
         (F.col("place") + 1).alias("component"),
