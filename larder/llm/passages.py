@@ -6,8 +6,8 @@ text around anchors that occur more than once can be repeated, and anchors divid
 each shard a suffix automaton is built, and the texts of the shard are streamed through it. At every word it
 tells the longest sequence ending there that stands in two places or more. Those of ``min_words`` and more go.
 
-Texts that are equal are merged before they move. An anchor with very many different surroundings, such as the
-edge of a notice on millions of pages, would overfill its task. Its passages are counted by hash instead.
+Equal documents are merged first. An anchor that stands in very many documents, such as one in a notice on
+millions of pages, would overfill its task. Its passages are counted by hash instead.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class _Hashes(dict):
 
 def _sequence_hashes(words: list[bytes], length: int, known: _Hashes) -> np.ndarray:
     """A hash for each run of ``length`` consecutive words."""
-    one = np.fromiter((known[w] for w in words), np.uint64, len(words))
+    one = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     total = np.zeros(max(len(words) - length + 1, 0), np.uint64)
     for i in range(length):
         total = total * _BASE + one[i : i + len(total)]
@@ -50,21 +50,27 @@ def _sequence_hashes(words: list[bytes], length: int, known: _Hashes) -> np.ndar
     return total ^ (total >> np.uint64(32))
 
 
-def _running_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` consecutive values."""
+def _running(best, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` (np.minimum or np.maximum) of each ``width`` consecutive values."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
+        values = best(values[:-step], values[step:])
         covered += step
     return values
 
 
 def _anchors(words: list[bytes], min_words: int, anchor: int, known: _Hashes) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each passage of a text, and the hashes that the anchors were chosen from."""
+    """The anchor of each passage of a text, and the distinct anchors, those at several places twice."""
     hashes = _sequence_hashes(words, anchor, known).view(np.int64)
     width = min_words - anchor + 1
-    return (_running_min(hashes, width) if len(hashes) >= width else hashes[:0]), hashes
+    if len(hashes) < width:
+        return hashes[:0], hashes[:0]
+    chosen = _running(np.minimum, hashes, width)
+    # A sequence is an anchor if it is the smallest of any passage that holds it.
+    padded = np.pad(chosen, width - 1, constant_values=np.iinfo(np.int64).min)
+    values, counts = np.unique(hashes[hashes == _running(np.maximum, padded, width)], return_counts=True)
+    return chosen, np.concatenate([values, values[counts > 1]])
 
 
 class _Automaton:
@@ -135,41 +141,50 @@ def _spans(found: list[list[tuple[int, int]]]) -> pa.Array:
     return pa.array([[{"start": a, "end": b} for a, b in spans] for spans in found], kind)
 
 
-def _by_automaton(texts: DataFrame, min_words: int) -> DataFrame:
-    """``anchor, content, spans`` of the texts with repeated passages, from the automaton of each anchor's texts."""
+def _by_automaton(stretches: DataFrame, min_words: int) -> DataFrame:
+    """``text, spans``: the repeated passages of each stretch, from one automaton for all stretches of an anchor."""
 
     def match(batches):
         for shard in groups(batches, least=1):
-            copies, rows = shard.column(2).to_pylist(), [t.split() for t in utf8(shard.column(3).combine_chunks())]
-            automaton = _Automaton()
-            for words, n in zip(rows, copies):
-                automaton.add(words, n)
-            automaton.count()
-            found = [automaton.repeated(words, min_words) for words in rows]
-            arrays = [shard.column(0).combine_chunks(), shard.column(1).combine_chunks(), _spans(found)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "content", "spans"])
+            merged: dict[bytes, int] = {}
+            stretches = utf8(shard.column(4).combine_chunks())
+            for stretch, copies in zip(stretches, shard.column(2).to_pylist()):
+                merged[stretch] = merged.get(stretch, 0) + copies
+            if len(merged) == 1 and merged[stretches[0]] > 1:
+                spans = {stretches[0]: [(0, len(stretches[0].split()))]}
+            else:
+                automaton = _Automaton()
+                for stretch, copies in merged.items():
+                    automaton.add(stretch.split(), copies)
+                automaton.count()
+                spans = {stretch: automaton.repeated(stretch.split(), min_words) for stretch in merged}
+            starts = shard.column(3).to_pylist()
+            found = [[(a + start, b + start) for a, b in spans[x]] for x, start in zip(stretches, starts)]
+            yield pa.RecordBatch.from_arrays([shard.column(1).combine_chunks(), _spans(found)], names=["text", "spans"])
 
-    rows = gathered(texts.select("anchor", "content", "copies", "stretch"), "anchor")
-    return rows.mapInArrow(match, f"anchor long, content {_KEY}, spans {_SPANS}").where(F.size("spans") > 0)
+    rows = gathered(stretches.select("anchor", "text", "copies", "start", "stretch"), "anchor")
+    return rows.mapInArrow(match, f"text {_KEY}, spans {_SPANS}").where(F.size("spans") > 0)
 
 
-def _by_hash(texts: DataFrame, min_words: int) -> DataFrame:
+def _by_hash(stretches: DataFrame, min_words: int) -> DataFrame:
     """The same as :func:`_by_automaton`, from counting the hashes of all passages; no task holds an anchor."""
 
     def cut(batches):
         for batch in batches:
-            for i, text in enumerate(utf8(batch.column(3))):
-                words = text.split()
+            starts = batch.column(2).to_pylist()
+            for i, stretch in enumerate(utf8(batch.column(3))):
+                words = stretch.split()
                 hashes = [xxhash.xxh3_128_digest(b" ".join(words[j : j + min_words])) for j in range(len(words) - min_words + 1)]
                 same = pa.array(np.full(len(hashes), i))
-                arrays = [*(batch.column(c).take(same) for c in range(3)), pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes, pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "content", "copies", "start", "passage"])
+                places = pa.array(np.arange(len(hashes), dtype=np.int32) + np.int32(starts[i]))
+                arrays = [batch.column(0).take(same), batch.column(1).take(same), places, pa.array(hashes, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names=["text", "copies", "start", "passage"])
 
-    columns = texts.select("anchor", "content", "copies", "stretch")
-    passages = columns.mapInArrow(cut, f"anchor long, content {_KEY}, copies long, start int, passage binary")
+    columns = stretches.select("text", "copies", "start", "stretch")
+    passages = columns.mapInArrow(cut, f"text {_KEY}, copies long, start int, passage binary")
     several = passages.groupBy("passage").agg(F.sum("copies").alias("places")).where(F.col("places") > 1)
     span = F.struct("start", (F.col("start") + min_words).alias("end"))
-    return passages.join(several, "passage").groupBy("anchor", "content").agg(F.collect_list(span).alias("spans"))
+    return passages.join(several, "passage").select("text", F.array(span).alias("spans"))
 
 
 def remove_repeated_passages(
@@ -179,7 +194,7 @@ def remove_repeated_passages(
 
     Words end at ASCII white space and are compared as they are. All places of a passage go, also those within
     one document, and passages are judged on the texts as given. ``anchor_words`` is the length of the
-    anchors; anchors with more than ``most_texts`` different surroundings are counted by hash.
+    anchors; the passages of anchors found in more than ``most_texts`` documents are counted by hash.
 
     Returns every row with all its columns in the struct ``row``, and beside it ``kept`` (the remaining
     words, joined by one space), ``n_words`` and ``n_removed``. A null or empty text has no words. Repeated
@@ -190,53 +205,41 @@ def remove_repeated_passages(
     def find_anchors(batches):
         known = _Hashes()
         for batch in batches:
-            found = []
-            for text in utf8(batch.column(1)):
-                chosen, hashes = _anchors(text.split(), min_words, anchor_words, known)
-                chosen = np.unique(chosen)
-                values, counts = np.unique(hashes, return_counts=True)
-                # One that stands twice in this text comes twice.
-                found.append(np.concatenate([chosen, np.intersect1d(chosen, values[counts > 1], assume_unique=True)]))
+            found = [_anchors(text.split(), min_words, anchor_words, known)[1] for text in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["content", "anchors"])
 
     held = materialize(rows.mapInArrow(find_anchors, f"content {_KEY}, anchors array<long>"), "anchors")
     shared = held.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where(F.col("count") > 1)
-    shared = materialize(shared.select("anchor"), "shared-anchors")
+    shared = materialize(shared, "shared-anchors")
     distinct = held.dropDuplicates(["content"]).select("content", F.explode(F.array_distinct("anchors")).alias("anchor"))
-    wanted = distinct.join(shared, "anchor").groupBy("content").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = distinct.join(shared, "anchor").groupBy("content").agg(
+        F.collect_list("anchor").alias("anchors"),
+        F.collect_list(F.when(F.col("count") > most_texts, F.col("anchor"))).alias("crowded"),
+    )
     texts = rows.groupBy("content").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
 
     def cut_stretches(batches):
         known = _Hashes()
         for batch in batches:
-            for i, (text, wanted) in enumerate(zip(utf8(batch.column(2)), batch.column(3))):
+            for i, (text, wanted, crowded) in enumerate(zip(utf8(batch.column(2)), batch.column(3), batch.column(4))):
                 words = text.split()
                 chosen, _ = _anchors(words, min_words, anchor_words, known)
                 # Neighbouring passages with the same anchor form one stretch.
                 starts = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1, [len(chosen)]])
                 inside = np.isin(chosen[starts[:-1]], wanted.values.to_numpy())
+                own = chosen[starts[:-1][inside]]
                 bounds = [(int(a), int(b) + min_words - 1) for a, b in zip(starts[:-1][inside], starts[1:][inside])]
                 same = pa.array(np.full(len(bounds), i))
-                arrays = [batch.column(0).take(same), batch.column(1).take(same), pa.array(chosen[starts[:-1][inside]])]
+                arrays = [batch.column(0).take(same), batch.column(1).take(same), pa.array(own), pa.array(np.isin(own, crowded.values.to_numpy()))]
                 arrays += [pa.array([a for a, _ in bounds], pa.int32()), pa.array([b" ".join(words[a:b]) for a, b in bounds], pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, names=["text", "copies", "anchor", "start", "stretch"])
-
-    cut = texts.join(wanted, "content").select("content", "copies", "text", "anchors")
-    stretches = cut.mapInArrow(cut_stretches, f"text {_KEY}, copies long, anchor long, start int, stretch binary")
-    stretches = materialize(stretches.withColumn("content", _content("stretch")), "stretches")
-    merged = stretches.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.first("stretch").alias("stretch"))
-    merged = materialize(merged, "distinct-stretches")
-    sizes = merged.groupBy("anchor").agg(F.count("*").alias("texts"))
-    sized = merged.join(sizes, "anchor")
-    # A stretch that stands in several places as a whole needs no automaton, unless others may hold parts of it.
-    whole = merged.where(F.col("copies") > 1).select("anchor", "content", F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))).alias("spans"))
-    partly = sized.where((F.col("texts") > 1) | (F.col("copies") == 1))
-    found = _by_automaton(partly.where(F.col("texts") <= most_texts), min_words)
-    found = found.unionByName(_by_hash(partly.where(F.col("texts") > most_texts), min_words)).unionByName(whole)
-    length = F.size(F.split("stretch", " "))
-    places = stretches.select("text", "anchor", "content", "start", length.alias("length")).join(found, ["anchor", "content"])
-    moved = F.transform("spans", lambda s: F.struct(s.start + F.col("start"), F.least(s.end, F.col("length")) + F.col("start")))
-    lost = places.select(F.col("text").alias("lost_text"), F.explode(moved).alias("span")).groupBy("lost_text").agg(F.collect_list("span").alias("spans"))
+                yield pa.RecordBatch.from_arrays(arrays, names=["text", "copies", "anchor", "crowded", "start", "stretch"])
+
+    cut = texts.join(wanted, "content").select("content", "copies", "text", "anchors", "crowded")
+    columns = f"text {_KEY}, copies long, anchor long, crowded boolean, start int, stretch binary"
+    stretches = materialize(cut.mapInArrow(cut_stretches, columns), "stretches")
+    found = _by_automaton(stretches.where(~F.col("crowded")), min_words)
+    found = found.unionByName(_by_hash(stretches.where("crowded"), min_words))
+    lost = found.groupBy(F.col("text").alias("lost_text")).agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     @F.arrow_udf("struct<kept: string, n_words: bigint, n_removed: bigint>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
