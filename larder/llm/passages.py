@@ -167,24 +167,30 @@ def _by_automaton(stretches: DataFrame, min_words: int) -> DataFrame:
 
 
 def _by_hash(stretches: DataFrame, min_words: int) -> DataFrame:
-    """The same as :func:`_by_automaton`, from counting the hashes of all passages; no task holds an anchor."""
+    """The same as :func:`_by_automaton`, from counting the hashes of all passages; no task holds an anchor.
+
+    Equal stretches are merged first, and equal passages within a stretch are one row.
+    """
 
     def cut(batches):
         for batch in batches:
-            starts = batch.column(2).to_pylist()
-            for i, stretch in enumerate(utf8(batch.column(3))):
-                words = stretch.split()
-                hashes = [xxhash.xxh3_128_digest(b" ".join(words[j : j + min_words])) for j in range(len(words) - min_words + 1)]
-                same = pa.array(np.full(len(hashes), i))
-                places = pa.array(np.arange(len(hashes), dtype=np.int32) + np.int32(starts[i]))
-                arrays = [batch.column(0).take(same), batch.column(1).take(same), places, pa.array(hashes, pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, names=["text", "copies", "start", "passage"])
-
-    columns = stretches.select("text", "copies", "start", "stretch")
-    passages = columns.mapInArrow(cut, f"text {_KEY}, copies long, start int, passage binary")
-    several = passages.groupBy("passage").agg(F.sum("copies").alias("places")).where(F.col("places") > 1)
-    span = F.struct("start", (F.col("start") + min_words).alias("end"))
-    return passages.join(several, "passage").select("text", F.array(span).alias("spans"))
+            for i, stretch in enumerate(utf8(batch.column(2))):
+                words, starts = stretch.split(), {}
+                for j in range(len(words) - min_words + 1):
+                    starts.setdefault(xxhash.xxh3_128_digest(b" ".join(words[j : j + min_words])), []).append(j)
+                same = pa.array(np.full(len(starts), i))
+                arrays = [batch.column(0).take(same), batch.column(1).take(same)]
+                arrays += [pa.array(starts.values(), pa.list_(pa.int32())), pa.array(starts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names=["content", "copies", "starts", "passage"])
+
+    places = stretches.withColumn("content", _content("stretch"))
+    merged = places.groupBy("content").agg(F.sum("copies").alias("copies"), F.first("stretch").alias("stretch"))
+    passages = merged.mapInArrow(cut, f"content {_KEY}, copies long, starts array<int>, passage binary")
+    several = passages.groupBy("passage").agg(F.sum(F.col("copies") * F.size("starts")).alias("places")).where(F.col("places") > 1)
+    starts = passages.join(several, "passage").groupBy("content").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    first = F.col("start")
+    spans = F.transform("starts", lambda x: F.struct((x + first).alias("start"), (x + first + min_words).alias("end")))
+    return places.select("text", "start", "content").join(starts, "content").select("text", spans.alias("spans"))
 
 
 def remove_repeated_passages(
