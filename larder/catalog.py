@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.clicklog import events, forecast, journeys, recipes as views, sessions
 from larder.plans.orders import urgent, value
-from larder.plans.places import anchors, campaign, contacts, demand, depots, geocode, golden, identity, marketing, repair, suppliers
-from larder.plans.recipes import catalog as recipes, search
-from larder.plans.survey import preferences
+from larder.plans.places import anchors, campaign, contacts, demand, depots, expansion, geocode, golden, identity, marketing, repair, suppliers
+from larder.plans.recipes import catalog as recipes, matching, search
+from larder.plans.survey import preferences, similar
 from larder.streaming import clicklog as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -46,6 +46,7 @@ QUERIES: dict[str, Query] = {
     "customer_golden_records": golden.customer_golden_records,
     "address_city_repair": repair.address_city_repair,
     "place_demand_map": demand.place_demand_map,
+    "supplier_expansion_sites": expansion.supplier_expansion_sites,
     # survey
     "recipe_recommendation": preferences.recipe_recommendation,
     "active_preference_counts": preferences.active_preference_counts,
@@ -55,11 +56,14 @@ QUERIES: dict[str, Query] = {
     "tag_cooccurrence": preferences.tag_cooccurrence,
     "survey_quality_report": preferences.survey_quality_report,
     "approx_distinct_customers_per_tag": preferences.approx_distinct_customers_per_tag,
+    "similar_customers": similar.similar_customers,
     # recipes
     "recipe_tag_index": recipes.recipe_tag_index,
     "tag_first_recipe": recipes.tag_first_recipe,
     "recipe_catalog_clean": recipes.recipe_catalog_clean,
     "recipe_search_index": search.recipe_search_index,
+    "best_recipe_by_overlap": matching.best_recipe_by_overlap,
+    "weekly_menu": matching.weekly_menu,
     # click log
     "click_log_ingest": events.click_log_ingest,
     "invalid_event_payloads": events.invalid_event_payloads,
