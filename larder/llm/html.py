@@ -11,19 +11,26 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.joins import join_small
+from larder.sources.store import materialize
 from larder.sources.tables import read_table
 
+# An attribute's value may hold ">" between quotes, which count as such only after "=".
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|title|noscript|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:_.-]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE
 )
+_OPEN_COMMENT = re.compile(r"<!--.*", re.DOTALL)
+# Elements whose content is no markup of the page; a browser reads the first two to the end if nothing closes them.
+_RAW = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in "script style template textarea title noscript iframe svg".split()}
+_RAW_TO_END = ("script", "style")
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -37,6 +44,27 @@ _NO_ARTICLE = set(
     "disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related "
     "respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that tell which part of such a box it is, or where: with a name from above they mean the same box.
+_BOX_PARTS = set(
+    "area bar block body bottom box button buttons center col column container content fixed form global group head inner "
+    "item items left link links list main outer page panel primary region right row section secondary signup site slot "
+    "space sticky text thread title top unit wrap wrapper zone".split()
+)
+_ARTICLE_PARTS = set("article articles entry entries post posts stories story".split())
+
+
+@lru_cache(maxsize=10_000)
+def _no_article(name: str) -> bool:
+    """Whether a name such as "sidebar", "comment-list" or "siteFooter" marks a part without article text.
+
+    "share-price" doesn't, and the header of a post belongs to it.
+    """
+    if name.lower() in _NO_ARTICLE:
+        return True
+    words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    told = words & _NO_ARTICLE
+    rest = words - told - _BOX_PARTS
+    return bool(told) and (not rest or "header" not in told and rest <= _ARTICLE_PARTS)
 
 
 class _Element:
@@ -49,31 +77,53 @@ class _Element:
 def _parse(page: str) -> _Element:
     """The tree of a page's elements and texts. Unclosed elements end with their parent or successor."""
     root = _Element("", False)
-    stack, at = [root], 0
-    for tag in _TAG.finditer(page):
+    stack, opened = [root], Counter()
+    solid = [0]  # where in the stack the elements stand that are not inline
+    at, last_end, unclosed = 0, page.rfind(">"), set()
+
+    def close(down_to: int) -> None:
+        while len(stack) > down_to:
+            opened[stack.pop().name] -= 1
+            if solid[-1] == len(stack):
+                solid.pop()
+
+    while tag := (_TAG if at <= last_end else _OPEN_COMMENT).search(page, at):
         if tag.start() > at:
             stack[-1].children.append(page[at : tag.start()])
         at = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag[2] or "").lower() if tag.re is _TAG else ""
         if not name:
             continue
-        if tag[2]:
-            if any(e.name == name for e in stack[1:]):
-                while stack.pop().name != name:
-                    pass
+        if tag[1]:
+            if opened[name]:
+                while stack[-1].name != name:
+                    close(len(stack) - 1)
+                close(len(stack) - 1)
+            continue
+        empty = name in _VOID or tag[3].endswith("/")
+        if name in _RAW:
+            end = None if empty or name in unclosed else _RAW[name].search(page, at)
+            if end:
+                at = end.end()
+            elif not empty:
+                unclosed.add(name)
+                at = len(page) if name in _RAW_TO_END else at
             continue
         if name in _BLOCKS:  # a block ends an open paragraph and the inline elements in it
-            inner = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name not in _INLINE), 0)
+            inner = solid[-1]
             if stack[inner].name == "p" or name == stack[inner].name == "li":
-                del stack[inner:]
-        words = {w for m in _ROLE.finditer(tag[4]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+                close(inner)
+        words = [w for m in _ROLE.finditer(tag[3]) for w in (m[1] or m[2] or m[3] or "").split()]
         # The names on a whole page or article tell what it has beside its text, such as a sidebar.
-        whole = name in ("html", "body", "main") or name == "article" and all(e.name != "article" for e in stack)
-        element = _Element(name, name in _NO_TEXT or not whole and bool(words & _NO_ARTICLE))
+        whole = name in ("html", "body", "main") or name == "article" and not opened["article"]
+        element = _Element(name, name in _NO_TEXT or not whole and any(map(_no_article, words)))
         element.article = name in ("article", "main") or "main" in words and name not in ("html", "body")
         stack[-1].children.append(element)
-        if name not in _VOID and not tag[4].endswith("/"):
+        if not empty:
+            if name not in _INLINE:
+                solid.append(len(stack))
             stack.append(element)
+            opened[name] += 1
     if at < len(page):
         # What follows the last tag is text, unless it is a tag that was cut off.
         stack[-1].children.append(re.sub(r"<[/!?a-zA-Z][^>]*\Z", "", page[at:]))
@@ -167,17 +217,15 @@ def extract_main_text(
             arrays = [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, names=["host", "content", "subtrees"])
 
-    content = F.xxhash64(html_col)
-    held = (
-        pages.select(_host(url_col).alias("host"), content.alias("content"), html_col)
-        .mapInArrow(subtrees, "host string, content long, subtrees array<long>")
-        .select("host", "content", F.explode("subtrees").alias("subtree"))
-    )
-    recurring = held.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
-    sizes = pages.groupBy(_host(url_col).alias("host")).agg(F.count_distinct(content).alias("all"))
+    hashed = pages.select(_host(url_col).alias("host"), F.xxhash64(html_col).alias("content"), html_col)
+    hashed = materialize(hashed.mapInArrow(subtrees, "host string, content long, subtrees array<long>"), "subtrees")
+    distinct = hashed.dropDuplicates(["host", "content"])
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("all"))
+    recurring = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     recurring = recurring.where(F.col("pages") >= template_pages).join(sizes, "host")
-    template = recurring.where(F.col("pages") >= template_share * F.col("all")).select("host", "subtree")
-    lost = held.join(template, ["host", "subtree"]).groupBy("host", "content").agg(F.collect_set("subtree").alias("template"))
+    template = recurring.where(F.col("pages") >= template_share * F.col("all"))
+    # A host's template has at most 1 / template_share times the subtrees of a page.
+    template = materialize(template.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
 
     @F.arrow_udf("string")
     def main_text(texts: pa.Array, templates: pa.Array) -> pa.Array:
@@ -193,8 +241,8 @@ def extract_main_text(
                 out.append(_text([root], set(template or ())))
         return pa.array(out, pa.string())
 
-    rows = pages.select(F.struct("*").alias("row"), _host(url_col).alias("host"), content.alias("content"))
-    joined = rows.join(lost, ["host", "content"], "left")
+    rows = pages.select(F.struct("*").alias("row"), _host(url_col).alias("host"))
+    joined = join_small(rows, template, "host", "left")
     return joined.select("row", main_text(F.col(f"row.`{html_col}`"), "template").alias("main_text"))
 
 

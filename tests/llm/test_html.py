@@ -1,6 +1,8 @@
 """Article text is kept whole, and everything around it goes."""
 
-from larder.llm.html import extract_main_text
+import time
+
+from larder.llm.html import _parse, extract_main_text
 
 SCHEMA = "page_id long, url string, html string, host string, template int"
 
@@ -65,5 +67,34 @@ def test_names_on_whole_pages_and_articles(spark):
     assert texts(spark, [(i, "u", page, "x", 1) for i, page in enumerate(pages)]) == dict.fromkeys(range(4), "text")
 
 
+def test_unusual_tags_lose_no_text(spark):
+    pages = [
+        "<p>a<svg/>b</p>",
+        "<p>a<svg width=1 />b</p><title-card>c</title-card>",
+        "<p>a</p><svg>b</p>",
+        "<a title=it's>a</a> <p>it's <i x='>'>b</i>",
+        "<p>a</p><iframe src=x>no</iframe><SCRIPT>var a = '<p>no</p>'</script ><p>b</p><script>no",
+        "<p>a <b title='unclosed>b</b> c</p>",
+    ]
+    wanted = ["ab", "ab\nc", "a\nb", "a\nit's b", "a\nb", "a b c"]
+    assert texts(spark, [(i, "u", page, "x", 1) for i, page in enumerate(pages)]) == dict(enumerate(wanted))
+
+
+def test_compound_names(spark):
+    gone = "comment-list cookie-banner site-footer ad-slot siteHeader related-posts post-comments comment_12 newsletter-signup"
+    kept = "share-price post-header entry-header has-sidebar commentary headers adspace2go notice-period"
+    box = "<div class='{0}'>{0}</div>"
+    page = "".join(map(box.format, [*gone.split(), *kept.split()]))
+    assert texts(spark, [(1, "u", page, "x", 1), (2, "u", f"<article>{page}</article>", "x", 1)]) == dict.fromkeys((1, 2), "\n".join(kept.split()))
+
+
+def test_long_malformed_pages_take_little_time():
+    parts = ["<a ", "<div>", "<b>", "<b><p>", "<title>", "<a b='", "</p>", "<!", "<ul><li>", "<!--", "<b></i>"]
+    start = time.time()
+    for part in parts:
+        _parse(part * (1_000_000 // len(part)))
+    assert time.time() - start < 60
+
+
 def test_takes_an_empty_table(spark):
     assert texts(spark, []) == {}
