@@ -268,14 +268,14 @@ def embedding_duplicates(
 
     Returns one row per input row: ``id_col``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable by links, its own included) and ``kept`` (whether that is its own). Vectors
-    that are null, zero, without a label, or hold null or non-finite numbers link with nothing. Vectors of
+    that are null, zero, without an id or a label, or hold null or non-finite numbers link with nothing. Vectors of
     different dimensions are not compared. Rows that repeat an id are separate copies of a vector.
     """
     rows = table.select(
         F.col(id_col).alias("id"),
         F.col(label_col).alias("label"),
         F.col(vector_col).alias("vector"),
-        _usable(label_col, vector_col).alias("usable"),
+        (_usable(label_col, vector_col) & F.col(id_col).isNotNull()).alias("usable"),
     )
     rows = rows.withColumn("content", F.struct(F.xxhash64("label", "vector"), F.xxhash64(F.lit(2), "label", "vector")))
     vectors = materialize(distinct_vectors(rows.where("usable")), "vectors")
@@ -309,7 +309,7 @@ def embedding_duplicates(
     )
     linked = rows.where("usable").select("id", "content").join(classes, "content").select("id", "n_links", "component_id")
     alone = rows.where(~F.col("usable")).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    result = linked.unionByName(alone).withColumn("kept", F.col("id") == F.col("component_id"))
+    result = linked.unionByName(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
     return result.withColumnRenamed("id", id_col)
 
 

@@ -3,8 +3,11 @@
 Words are cut into byte sequences of two to four bytes, which are hashed into a fixed number of buckets.
 A text is the average of its buckets' embeddings, and a linear layer with a softmax turns that into
 language probabilities. Embeddings and layer are trained together by stochastic gradient descent. A
-temperature fitted on documents kept out of the training calibrates the probabilities, and texts whose
-best language stays under a calibrated probability are rejected.
+temperature fitted on documents kept out of the training calibrates the probabilities.
+
+A softmax is sure of itself on texts in none of its languages too. So a text is also rejected if its byte
+sequences are unusual for its best language. How unusual is too much is learned from the documents kept out:
+each is once taken as it is, and once as a text in an unknown language, with its own language left out.
 """
 
 from __future__ import annotations
@@ -41,25 +44,42 @@ def subwords(text: bytes, buckets: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+_ENOUGH = 50  # subwords from which on a text mostly speaks for itself
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     scores: np.ndarray  # per bucket and language: embedding times linear layer
     bias: np.ndarray
+    rarity: np.ndarray  # per bucket and language: minus the log of the bucket's share in that language
     temperature: float = 1.0
     reject_below: float = 0.0
+    usual: np.ndarray | None = None  # mean rarity of each language's own texts
+    most_unusual: float = np.inf
 
-    def predict(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language and its calibrated probability."""
+    def predict(self, text: bytes) -> tuple[str, float, bool]:
+        """The likeliest language, its calibrated probability, and whether to reject it."""
         if not self.languages or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
-            return UNKNOWN, 0.0
-        logits = self.logits(text) / self.temperature
+            return UNKNOWN, 0.0, True
+        found = self.found(text)
+        logits = self.logits(found) / self.temperature
         weights = np.exp(logits - logits.max())
-        return self.languages[int(weights.argmax())], float(weights.max() / weights.sum())
+        best, score = int(weights.argmax()), float(weights.max() / weights.sum())
+        rejected = score < self.reject_below or self.unusual(found)[best] > self.most_unusual
+        return self.languages[best], score, bool(rejected)
+
+    def found(self, text: bytes) -> np.ndarray:
+        return np.bincount(subwords(text, len(self.scores)), minlength=len(self.scores)).astype(np.float32)
+
+    def logits(self, found: np.ndarray) -> np.ndarray:
+        return found @ self.scores / max(1, found.sum()) + self.bias
 
-    def logits(self, text: bytes) -> np.ndarray:
-        found = np.bincount(subwords(text, len(self.scores)), minlength=len(self.scores))
-        return found.astype(np.float32) @ self.scores / max(1, found.sum()) + self.bias
+    def unusual(self, found: np.ndarray) -> np.ndarray:
+        """How much rarer a text's subwords are than usual, for each language; short texts are drawn to 0."""
+        if self.usual is None:
+            return np.zeros(len(self.languages))
+        return (found @ self.rarity - found.sum() * self.usual) / (found.sum() + _ENOUGH)
 
 
 def train(
@@ -74,7 +94,7 @@ def train(
 
     Every fifth text is kept for the calibration. The others are learned line by line, so that the model
     also knows short texts. Small samples are read more than ``epochs`` times, until ``least_steps`` lines
-    have been learned from. The rejection threshold is the lowest probability among correctly predicted
+    have been learned from. No text is rejected for a probability above the lowest among correctly predicted
     calibration texts, but at most a sixth of the way from a blind guess to certainty.
     """
     languages = sorted({language for _, language in examples})
@@ -108,32 +128,53 @@ def train(
             bias -= np.float32(0.1) * step * error
             # An average spreads its gradient thinly over many buckets, so these take larger steps.
             embeddings[used] -= 10 * step * shares[:, None] * back
-    model = LanguageModel(languages, embeddings @ layer, bias.astype(np.float64))
+    held = np.full((buckets, len(languages)), 0.5, np.float32)
+    for used, counts, language in lines:
+        held[used, language] += counts
+    model = LanguageModel(languages, embeddings @ layer, bias.astype(np.float64), -np.log(held / held.sum(axis=0)))
     return _calibrated(model, [x for i, x in enumerate(examples) if i % 5 == 0])
 
 
 def _calibrated(model: LanguageModel, held: list[tuple[bytes, str]]) -> LanguageModel:
-    held = [(model.logits(text), model.languages.index(name)) for text, name in held if text.strip()]
-    if held:
-        logits, right = np.array([x for x, _ in held]), np.array([y for _, y in held])
-
-        def probabilities(temperature: float) -> np.ndarray:
-            weights = np.exp((logits - logits.max(axis=1, keepdims=True)) / temperature)
-            return weights / weights.sum(axis=1, keepdims=True)
-
-        def loss(temperature: float) -> float:
-            return -np.log(probabilities(temperature)[np.arange(len(right)), right] + 1e-12).mean()
-
-        model.temperature = min((2.0 ** (i / 4) for i in range(-4, 17)), key=loss)
-        best = probabilities(model.temperature)
-        correct = best.argmax(axis=1) == right
-        blind = 1 / len(model.languages)
-        model.reject_below = min(blind + (1 - blind) / 6, float(best.max(axis=1)[correct].min(initial=1)))
+    held = [(model.found(text), model.languages.index(name)) for text, name in held if text.strip()]
+    if not held:
+        return model
+    logits, right = np.array([model.logits(found) for found, _ in held]), np.array([own for _, own in held])
+
+    def probabilities(temperature: float) -> np.ndarray:
+        weights = np.exp((logits - logits.max(axis=1, keepdims=True)) / temperature)
+        return weights / weights.sum(axis=1, keepdims=True)
+
+    def loss(temperature: float) -> float:
+        return -np.log(probabilities(temperature)[np.arange(len(right)), right] + 1e-12).mean()
+
+    model.temperature = min((2.0 ** (i / 4) for i in range(-4, 17)), key=loss)
+    best = probabilities(model.temperature)
+    correct = best.argmax(axis=1) == right
+    blind = 1 / len(model.languages)
+    model.reject_below = min(blind + (1 - blind) / 6, float(best.max(axis=1)[correct].min(initial=1)))
+
+    sizes = np.bincount(right, [found.sum() for found, _ in held], len(model.languages))
+    rarity = np.bincount(right, [found @ model.rarity[:, own] for found, own in held], len(model.languages))
+    overall = rarity.sum() / max(1, sizes.sum())
+    model.usual = np.where(sizes > 0, rarity / np.maximum(sizes, 1), overall)
+    unusual = np.array([model.unusual(found) for found, _ in held])
+    own = unusual[np.arange(len(right)), right][correct]
+    most = float(own.max(initial=0))
+    if len(model.languages) > 1:
+        logits[np.arange(len(right)), right] = -np.inf
+        foreign = unusual[np.arange(len(right)), logits.argmax(axis=1)]
+        # Between the two kinds of texts, if they can be told apart; else no known text is given up.
+        model.most_unusual = max(most, (np.quantile(own, 0.99) if len(own) else 0.0) / 2 + float(np.quantile(foreign, 0.1)) / 2)
+    else:
+        model.most_unusual = 2 * most + 0.5
     return model
 
 
-def training_sample(docs: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> list[tuple[bytes, str]]:
-    """Whole texts of up to ``per_language`` documents of each of the 1,000 most frequent languages.
+def training_sample(
+    docs: DataFrame, per_language: int, most_languages: int, id_col: str, text_col: str, lang_col: str
+) -> list[tuple[bytes, str]]:
+    """Whole texts of up to ``per_language`` documents of each of the ``most_languages`` most frequent languages.
 
     Documents are chosen by a hash of their ids. Only about twice as many as are wanted reach the ranking,
     however many documents a language has.
@@ -142,7 +183,7 @@ def training_sample(docs: DataFrame, per_language: int, id_col: str, text_col: s
     ids = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("pick")
     )
-    sizes = ids.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()
+    sizes = ids.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not sizes:
         return []
     limits = [(r["lang"], min(1.0, (2 * per_language + 50) / r["count"])) for r in sizes]
@@ -160,28 +201,29 @@ def identify_languages(
     docs: DataFrame,
     learn: Column,
     per_language: int = 400,
+    most_languages: int = 1000,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
     """Predict the language of every whole text, learning from the labelled rows where ``learn`` holds.
 
-    The model is trained on a bounded sample of ``per_language`` documents of each language.
+    The model is trained on a bounded sample: ``per_language`` documents of each of the ``most_languages`` most
+    frequent languages.
 
     Returns every row with all its columns in the struct ``row``, and beside it ``lang_pred`` (a language
-    of the labels), ``score`` (its calibrated probability) and ``rejected`` (whether that is too low to be
-    trusted). Texts that are null or hold no letter are ``und`` with score 0, and rejected; so is everything
+    of the labels), ``score`` (its calibrated probability) and ``rejected`` (whether that is too low to
+    be trusted, or the text too unusual for the language). Texts that are null or hold no letter are ``und`` with score 0, and rejected; so is everything
     if there is nothing to learn from. Only the text decides: ids, labels and other columns play no part.
     """
-    sample = training_sample(docs.where(F.coalesce(learn, F.lit(False))), per_language, id_col, text_col, lang_col)
+    sample = training_sample(docs.where(F.coalesce(learn, F.lit(False))), per_language, most_languages, id_col, text_col, lang_col)
     model = docs.sparkSession.sparkContext.broadcast(train(sample))
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.value.predict(text) for text in utf8(texts)]
-        names, scores = pa.array([x for x, _ in found], pa.string()), [x for _, x in found]
-        rejected = [name == UNKNOWN or score < model.value.reject_below for name, score in found]
-        arrays = [names, pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
+        kinds = pa.string(), pa.float64(), pa.bool_()
+        arrays = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)]
         return pa.StructArray.from_arrays(arrays, names=["lang_pred", "score", "rejected"])
 
     rows = docs.select(F.struct("*").alias("row"), predict(text_col).alias("result"))

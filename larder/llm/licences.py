@@ -25,7 +25,8 @@ NAMES = {
     "mit license": "mit",
 }
 
-# Further wording of licences and notices; it adds labels but no counted places.
+# Further wording of licences and notices; it adds labels but no counted places. Of several that start at one
+# word, the longest counts.
 NOTICES = {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
@@ -39,13 +40,21 @@ NOTICES = {
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
     "cc0": "cc0",
     "unlicense": "unlicense",
 }
 
 TAG = "spdx license identifier"
 _TAG_LINE = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)")
-_SYMBOL = re.compile(r"[()]|[a-z0-9.+:-]+")
+# A dot after an identifier ends the sentence.
+_SYMBOL = re.compile(r"[()]|[a-z0-9+:-]+(?:\.[a-z0-9+:-]+)*")
 
 # How much a licence family restricts use: 0 permissive, 1 weak copyleft, 2 strong copyleft, 3 other.
 _RESTRICTION = {
@@ -118,7 +127,7 @@ def scan(text: bytes) -> tuple:
     text = text.lower()
     words = WORD.findall(text)
     joined = f" {b' '.join(words).decode()} "
-    starts, base, labels = [], set(), set()
+    starts, base, noticed = [], set(), {}
     restriction, score, seen, at = None, 0.0, 0, 0
     for end, phrase in sorted((end, phrase) for end, phrase in _automaton().iter(joined)):
         start = end - len(phrase) - 1
@@ -129,8 +138,9 @@ def scan(text: bytes) -> tuple:
             base.add(NAMES[phrase])
             score = max(score, 0.8)
         elif phrase in NOTICES:
-            labels.add(NOTICES[phrase])
+            noticed[start] = phrase  # the longest comes last
             score = max(score, 0.9)
+    labels = {NOTICES[phrase] for phrase in noticed.values()}
     if f" {TAG} " in joined:
         for line in _TAG_LINE.findall(text):
             if value := evaluate(line.decode("utf-8", "replace")):

@@ -86,5 +86,11 @@ def test_audit_sees_rare_and_small_groups(spark):
     assert recall(rows + pairs + large, [(r[0], 100) for r in [rows[100], *large]]) < 0.95
 
 
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(None, [1.0, 2.0], 1, "x", 1), (1, [1.0, 2.0], 1, "x", 1), (None, None, 1, "x", 1)]
+    found = embedding_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 0, 1, True), (None, 0, None, True), (None, 0, None, True)]
+
+
 def test_takes_an_empty_table(spark):
     assert embedding_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0

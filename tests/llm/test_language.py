@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from larder.llm.language import document_languages, identify_languages
+from larder.llm.language import document_languages, held_out_languages, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string, score double, row int"
 
@@ -33,6 +33,26 @@ def test_odd_rows(spark):
     assert found[203] == ("de", False) and found[204] == ("en", False) and found[None] == ("en", False)
 
 
+# Made up for the test: texts in languages that are not among the labels, and program code.
+FOREIGN = [
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan, heille on annettu järki ja omatunto.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах, они наделены разумом и совестью.",
+    "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar, akıl ve vicdana sahiptirler.",
+    "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。",
+    "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền lợi.",
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+    "for (int i = 0; i < n; ++i) { buf[i] = (char) (x >> 8 & 0xff); if (!buf[i]) return NULL; } free(ptr); #include <stdio.h>",
+]
+
+
+def test_texts_in_unknown_languages_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    foreign = spark.createDataFrame([(10**9 + i, text) for i, text in enumerate(FOREIGN)], "doc_id long, text string")
+    found = identify_languages(docs.unionByName(foreign, allowMissingColumns=True), ~held_out_languages())
+    rejected = found.where(F.col("row.doc_id") >= 10**9).where("rejected").count()
+    assert rejected >= len(FOREIGN) - 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, 0.0, 1)], SCHEMA)
     assert [r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()] == ["und"]

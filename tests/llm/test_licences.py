@@ -15,6 +15,8 @@ def test_places_and_labels(spark):
         (4, "# SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND Apache-2.0\nx", "", 1),
         (5, None, None, None),
         (5, "", "", 1),
+        (6, "Creative Commons Attribution-ShareAlike 4.0; SPDX-License-Identifier: MIT. See LICENSE", "", 1),
+        (7, "Creative Commons Attribution 4.0", "", 1),
         (None, "cc by cc by " * 30_000, "", 1),
     ]
     found = {(r.doc_id, r.n_words): tuple(r)[2:] for r in scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
@@ -24,6 +26,8 @@ def test_places_and_labels(spark):
         (3, 12): (2, 3, 10, "apache,gpl", "apache,gpl", None, 0.8),
         (4, 14): (0, None, None, "", "apache,gpl,mit", 0, 1.0),
         (5, 0): (0, None, None, "", "", None, 0.0),
+        (6, 12): (0, None, None, "", "cc-by-sa,mit", 0, 1.0),
+        (7, 5): (0, None, None, "", "cc-by", None, 0.9),
         (None, 120_000): (60_000, 0, 119_998, "cc-by", "cc-by", None, 0.8),
     }
     assert scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
