@@ -63,15 +63,18 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
     return merged.select("content", "node", "copies", "space", unit("vector").alias("unit"))
 
 
-def _compare(members: DataFrame, most: int) -> DataFrame:
+def _compare(members: DataFrame, most: int, after: int) -> DataFrame:
     """Compare all members of each ``pivot``; return the pairs that can enter a member's list.
 
-    ``members`` has pivot, node, group, unit and floor, the cosine that a new neighbour has to exceed.
+    ``members`` stand together by pivot, and have node, group, unit, floor (the cosine that a new neighbour has
+    to exceed) and the round that brought them there; pivots without one from round ``after`` on are skipped.
     Members of one group are no neighbours. A member gets its ``most`` best pairs from each pivot.
     """
 
     def pairs(batches):
         for group in groups(batches):
+            if group.column(5).to_numpy().max() < after:
+                continue
             nodes, own, units = group.column(1).to_numpy(), group.column(2).to_numpy(), _matrix(group.column(3))
             cosines = units @ units.T
             cosines[own[:, None] == own] = -2
@@ -83,7 +86,7 @@ def _compare(members: DataFrame, most: int) -> DataFrame:
                 [pa.array(nodes[a]), pa.array(nodes[b]), pa.array(cosines[a, b])], names=["node", "other", "cosine"]
             )
 
-    return gathered(members.select("pivot", "node", "group", "unit", "floor"), "pivot").mapInArrow(pairs, _EDGE)
+    return members.select("pivot", "node", "group", "unit", "floor", "round").mapInArrow(pairs, _EDGE)
 
 
 def _leaves(vectors: DataFrame, trees: range) -> DataFrame:
@@ -119,38 +122,52 @@ def _leaves(vectors: DataFrame, trees: range) -> DataFrame:
     return coded.join(blocks, leaf).select(F.xxhash64(*leaf, block).alias("pivot"), "node", "group", "unit")
 
 
-def _best(pairs: DataFrame, room: int, most: int, threshold: float) -> DataFrame:
-    """Keep the ``room`` best neighbours of each node, and up to ``most`` of those that are links."""
+_NEAR = "array<struct<cosine: double, other: long, round: int>>"
+
+
+def _lists(vectors: DataFrame, pairs: DataFrame, room: int, most: int, threshold: float) -> DataFrame:
+    """``node, group, unit, near``: the ``room`` best neighbours of each node, and up to ``most`` while they are links.
+
+    Vectors and pairs are brought together by one shuffle.
+    """
+    nothing = {"group": F.lit(None).cast("long"), "unit": F.lit(None).cast("binary")}
+    own = {"other": F.lit(None).cast("long"), "cosine": F.lit(9.0), "round": F.lit(0)}
+    rows = pairs.withColumns(nothing).unionByName(vectors.select("node", "group", "unit").withColumns(own)).repartition("node")
+    merged = rows.groupBy("node", "other").agg(
+        F.max("cosine").alias("cosine"), F.min("round").alias("round"), F.max("group").alias("group"), F.max("unit").alias("unit")
+    )
+    # The node itself comes first.
     order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    ranked = pairs.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("round").alias("round"))
-    ranked = ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    ranked = merged.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most + 1)
     # A list of links alone is saturated: it may grow beyond its room.
-    return ranked.where((F.col("place") <= room) | (F.col("cosine") >= threshold)).drop("place")
+    ranked = ranked.where((F.col("place") <= room + 1) | (F.col("cosine") >= threshold))
+    near = F.when(F.col("other").isNotNull(), F.struct("cosine", "other", "round"))
+    return ranked.groupBy("node").agg(F.max("group").alias("group"), F.max("unit").alias("unit"), F.collect_list(near).cast(_NEAR).alias("near"))
 
 
 def neighbour_graph(vectors: DataFrame, threshold: float, room: int, most: int, rounds: int, trees: range) -> DataFrame:
-    """``node, other, cosine, round``: the nearest neighbours of every vector outside its ``group``, after NN-descent."""
-    start = _compare(_leaves(vectors, trees).withColumn("floor", F.lit(-1.5)), room)
-    graph = materialize(_best(start.withColumn("round", F.lit(0)), room, most, threshold), "neighbours")
+    """``node, other, cosine``: the nearest neighbours of every vector outside its ``group``, after NN-descent.
+
+    In each round a vector goes to all its neighbours, where it meets the others that list the same one.
+    """
+    start = gathered(_leaves(vectors, trees).withColumn("floor", F.lit(-1.5)).withColumn("round", F.lit(0)), "pivot")
+    found = _compare(start, room, 0).withColumn("round", F.lit(0))
+    lists = materialize(_lists(vectors, found, room, most, threshold), "neighbours")
     for number in range(1, rounds + 1):
-        full = F.count("*") >= F.when(F.min("cosine") >= threshold, most).otherwise(room)
-        floors = graph.groupBy("node").agg(F.when(full, F.min("cosine")).otherwise(-1.5).alias("floor"))
-        # Around each vector stand its own neighbours, those that list it (the best of them), and itself.
-        own = graph.select(F.col("node").alias("pivot"), F.col("other").alias("node"), "cosine", "round")
-        back = graph.select(F.col("other").alias("pivot"), "node", "cosine", "round")
-        near = Window.partitionBy("pivot").orderBy(F.desc("cosine"), "node")
-        back = back.withColumn("place", F.row_number().over(near)).where(F.col("place") <= room).drop("place")
-        around = own.unionByName(back).groupBy("pivot", "node").agg(F.max("round").alias("round"))
-        fresh = around.groupBy("pivot").agg(F.max("round").alias("last")).where(F.col("last") == number - 1)
-        around = around.join(fresh, "pivot").select("pivot", "node")
-        around = around.unionByName(fresh.select("pivot", F.col("pivot").alias("node")))
-        members = around.join(vectors.select("node", "group", "unit"), "node").join(floors, "node", "left")
-        members = members.fillna(-1.5, "floor")
-        found = _compare(members, most).withColumn("round", F.lit(number))
-        graph = materialize(_best(graph.unionByName(found), room, most, threshold), "neighbours")
-        if graph.where(F.col("round") == number).isEmpty():
+        least = F.array_min("near").getField("cosine")
+        full = F.size("near") >= F.when(least >= threshold, most).otherwise(room)
+        old = lists.select("node", F.explode("near").alias("pair")).select("node", "pair.other", "pair.cosine", "pair.round")
+        itself = F.struct(F.lit(9.0).alias("cosine"), F.col("node").alias("other"), F.lit(-1).alias("round"))
+        sent = lists.select("node", "group", "unit", F.when(full, least).otherwise(-1.5).alias("floor"), F.explode(F.array_append("near", itself)).alias("to"))
+        sent = sent.select(F.col("to.other").alias("pivot"), "node", "group", "unit", "floor", "to.cosine", "to.round")
+        # The best that list a pivot stand together there, however many do.
+        close = Window.partitionBy("pivot").orderBy(F.desc("cosine"), "node")
+        members = sent.withColumn("place", F.row_number().over(close)).where(F.col("place") <= most + 1)
+        found = _compare(members, most, number - 1).withColumn("round", F.lit(number))
+        lists = materialize(_lists(vectors, old.unionByName(found), room, most, threshold), "neighbours")
+        if lists.where(F.exists("near", lambda x: x.round == number)).isEmpty():
             break
-    return graph
+    return lists.select("node", F.explode("near").alias("pair")).select("node", "pair.other", "pair.cosine")
 
 
 def audited_recall(
