@@ -75,13 +75,11 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, gr
         neighbour = edges.join(labels.select(F.col("u").alias("v"), F.col("c").alias("nc")), "v").groupBy("u").agg(
             F.min("nc").alias("nc")
         )
-        prop = labels.join(neighbour, "u", "left").select("u", F.least("c", F.coalesce("nc", "c")).alias("p"))
-        jumped = prop.join(prop.select(F.col("u").alias("p"), F.col("p").alias("pp")), "p", "left").select(
-            "u", F.least("p", F.coalesce("pp", "p")).alias("c")
-        )
+        prop = labels.join(neighbour, "u", "left").select("u", "c", F.least("c", F.coalesce("nc", "c")).alias("p"))
+        target = prop.select(F.col("u").alias("p"), F.col("p").alias("pp"))
+        jumped = prop.join(target, "p", "left").select("u", F.col("c").alias("old"), F.least("p", F.coalesce("pp", "p")).alias("c"))
         jumped = materialize(jumped, "components")
-        changed = jumped.join(labels.select("u", F.col("c").alias("old")), "u").where(F.col("c") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("u", "c")
+        if jumped.where(F.col("c") != F.col("old")).isEmpty():
             break
     return labels.select(F.col("u").alias(node), F.col("c").alias("component"))
