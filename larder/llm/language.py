@@ -160,14 +160,12 @@ def _calibrated(model: LanguageModel, held: list[tuple[bytes, str]]) -> Language
     model.usual = np.where(sizes > 0, rarity / np.maximum(sizes, 1), overall)
     unusual = np.array([model.unusual(found) for found, _ in held])
     own = unusual[np.arange(len(right)), right][correct]
-    most = float(own.max(initial=0))
+    # With a single language, there is nothing to tell what an unknown one looks like.
     if len(model.languages) > 1:
         logits[np.arange(len(right)), right] = -np.inf
         foreign = unusual[np.arange(len(right)), logits.argmax(axis=1)]
-        # Between the two kinds of texts, if they can be told apart; else no known text is given up.
-        model.most_unusual = max(most, (np.quantile(own, 0.99) if len(own) else 0.0) / 2 + float(np.quantile(foreign, 0.1)) / 2)
-    else:
-        model.most_unusual = 2 * most + 0.5
+        # Nine in ten texts of unknown languages go, unless known texts would go with them.
+        model.most_unusual = max(float(own.max(initial=0)), float(np.quantile(foreign, 0.1)))
     return model
 
 
