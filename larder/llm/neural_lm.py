@@ -1,4 +1,4 @@
-"""A log-bilinear language model over a small vocabulary, trained with noise-contrastive estimation."""
+"""A log-bilinear language model, trained with noise-contrastive estimation."""
 
 from __future__ import annotations
 
@@ -6,99 +6,123 @@ from collections.abc import Iterable
 
 import numpy as np
 
-NAMES = ("words", "targets", "first", "second", "bias")
+SHARED = ("words", "first", "second")
 
 
 class LogBilinear:
-    """Predicts a class from the two before it.
+    """Predicts a word from the classes of the two words before it.
 
+    Words are numbered, and the first ``contexts`` of them are their own class; the others share class 0.
     The vectors of the two classes before, each times a matrix of its position, add up to a predicted
-    vector; its product with a class's target vector, plus a bias, is that class's score.
+    vector; its product with a word's target vector, plus a bias, is that word's score.
     """
 
-    def __init__(self, shares: np.ndarray, size: int = 16):
+    def __init__(self, shares: np.ndarray, contexts: int, size: int = 16):
         rng = np.random.default_rng(0)
-        classes = len(shares)
         self.shares = shares
-        self.words = rng.normal(0, 0.3, (classes, size)).astype(np.float32)
-        self.targets = rng.normal(0, 0.03, (classes, size)).astype(np.float32)
+        self.words = rng.normal(0, 0.3, (contexts, size)).astype(np.float32)
         self.first = np.eye(size, dtype=np.float32)
         self.second = np.eye(size, dtype=np.float32)
-        # With these biases the untrained model gives every class its share of the corpus.
-        self.bias = np.log(shares).astype(np.float32)
+        # A target vector with its bias behind. With these biases the untrained model gives every word its
+        # share of the corpus.
+        self.targets = rng.normal(0, 0.03, (len(shares), size + 1)).astype(np.float32)
+        self.targets[:, -1] = np.log(shares)
+        self._squares = {name: np.full(getattr(self, name).shape, 1e-4, np.float32) for name in (*SHARED, "targets")}
+        self._up_to = np.cumsum(shares)
+        self._log_shares = np.log(shares).astype(np.float32)
 
     def parameters(self) -> np.ndarray:
-        return np.concatenate([getattr(self, name).ravel() for name in NAMES]).astype(np.float64)
-
-    def load(self, parameters: np.ndarray) -> None:
+        """All parameters as rows of equal length: every word's target, then those that all words share."""
+        shared = np.concatenate([getattr(self, name).ravel() for name in SHARED])
+        width = self.targets.shape[1]
+        return np.concatenate((self.targets, np.resize(shared, (-(-len(shared) // width), width))))
+
+    def load(self, rows: np.ndarray, values: np.ndarray) -> None:
+        """Replace the given rows of :meth:`parameters`."""
+        everything = self.parameters()
+        everything[rows] = values
+        self.targets, shared = np.split(everything, [len(self.targets)])
         at = 0
-        for name in NAMES:
+        for name in SHARED:
             old = getattr(self, name)
-            setattr(self, name, parameters[at : at + old.size].reshape(old.shape).astype(np.float32))
+            setattr(self, name, shared.ravel()[at : at + old.size].reshape(old.shape))
             at += old.size
 
-    def train(self, grams: np.ndarray, rng, noise: int = 50, batch: int = 2048, rate: float = 0.1):
-        """One pass over (before, last, next) classes in random order.
+    def train(self, grams: np.ndarray, rng, noise: int = 100, batch: int = 512, rate: float = 0.1):
+        """One pass over (class before, last class, next word) in random order.
 
-        Every batch is told apart from ``noise`` classes drawn by their shares, with AdaGrad steps.
+        Every batch is told apart from ``noise`` words drawn by their shares, with AdaGrad steps.
         """
-        if not hasattr(self, "_squares"):
-            self._squares = {name: np.full(getattr(self, name).shape, 1e-4, np.float32) for name in NAMES}
-        order = rng.permutation(len(grams))
-        expected = np.log(noise * self.shares).astype(np.float32)
+        order, log_noise = rng.permutation(len(grams)), np.float32(np.log(noise))
         for i in range(0, len(order), batch):
             before, last, right = grams[order[i : i + batch]].T
             weight = np.float32(1 / len(right))
-            drawn = rng.choice(len(self.shares), noise, p=self.shares)
+            drawn = np.minimum(np.searchsorted(self._up_to, rng.random(noise)), len(self.shares) - 1)
             from_before, from_last = self.words[before], self.words[last]
-            predicted = from_before @ self.first + from_last @ self.second
-            score = np.einsum("ij,ij->i", predicted, self.targets[right]) + self.bias[right] - expected[right]
-            noise_score = predicted @ self.targets[drawn].T + self.bias[drawn] - expected[drawn]
-            error = weight * -_sigmoid(-score)
-            noise_error = weight * _sigmoid(noise_score)
-            back = error[:, None] * self.targets[right] + noise_error @ self.targets[drawn]
-            classes = len(self.shares)
-            self._step("first", from_before.T @ back, rate)
-            self._step("second", from_last.T @ back, rate)
-            words = _summed(before, back @ self.first.T, classes) + _summed(last, back @ self.second.T, classes)
-            self._step("words", words, rate)
-            targets = _summed(right, error[:, None] * predicted, classes) + _summed(drawn, noise_error.T @ predicted, classes)
-            self._step("targets", targets, rate)
-            bias = np.bincount(right, error, classes) + np.bincount(drawn, noise_error.sum(axis=0), classes)
-            self._step("bias", bias.astype(np.float32), rate)
-
-    def _step(self, name: str, gradient: np.ndarray, rate: float) -> None:
-        squares = self._squares[name]
-        squares += gradient**2
-        setattr(self, name, getattr(self, name) - np.float32(rate) * gradient / np.sqrt(squares))
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of each class after each class at either position, and the log of their normaliser.
-
-        ``after_before[a, c] + after_last[b, c] - normaliser[a, b]`` is the log-probability of c after a, b.
-        """
-        after_before = self.words @ self.first @ self.targets.T
-        after_last = self.words @ self.second @ self.targets.T + self.bias
-        # exp(a + b) = exp(a) exp(b), so one matrix product sums over the vocabulary for all contexts.
-        top_a, top_b = after_before.max(axis=1), after_last.max(axis=1)
-        a = np.exp((after_before - top_a[:, None]).astype(np.float64))
-        b = np.exp((after_last - top_b[:, None]).astype(np.float64))
-        normaliser = np.log(np.maximum(a @ b.T, 1e-300)) + top_a[:, None] + top_b
-        return np.stack((after_before, after_last)).astype(np.float64), normaliser
+            predicted = np.ones((len(right), self.targets.shape[1]), np.float32)
+            predicted[:, :-1] = from_before @ self.first + from_last @ self.second
+            aims, noise_aims = self.targets[right], self.targets[drawn]
+            score = np.einsum("ij,ij->i", predicted, aims) - self._log_shares[right] - log_noise
+            against = noise_aims.copy()
+            against[:, -1] -= self._log_shares[drawn] + log_noise
+            noise_score = predicted @ against.T
+            error, noise_error = -weight * _sigmoid(-score), weight * _sigmoid(noise_score)
+            back = (error[:, None] * aims + noise_error @ noise_aims)[:, :-1]
+            everything = slice(None)
+            self._step("first", everything, from_before.T @ back, rate)
+            self._step("second", everything, from_last.T @ back, rate)
+            self._step("words", *_summed((before, last), (back @ self.first.T, back @ self.second.T)), rate)
+            self._step("targets", *_summed((right, drawn), (error[:, None] * predicted, noise_error.T @ predicted)), rate)
+
+    def _step(self, name: str, rows, gradient: np.ndarray, rate: float) -> None:
+        values, squares = getattr(self, name), self._squares[name]
+        squares[rows] += gradient**2
+        values[rows] -= np.float32(rate) * gradient / np.sqrt(squares[rows])
+
+    def tables(self, block: int = 16_384) -> tuple[np.ndarray, ...]:
+        """What :func:`log_probability` needs: vectors of the classes at either position, targets, normaliser."""
+        after_before, after_last = self.words @ self.first, self.words @ self.second
+        total = np.zeros((len(self.words),) * 2)
+        # exp(a + b) = exp(a) exp(b), so matrix products sum over the vocabulary for all contexts at once.
+        for i in range(0, len(self.targets), block):
+            vectors, bias = np.split(self.targets[i : i + block].astype(np.float64), [-1], axis=1)
+            total += np.exp(after_before @ vectors.T) @ np.exp(vectors @ after_last.T + bias)
+        return after_before, after_last, self.targets, np.log(total)
+
+
+def log_probability(tables: tuple[np.ndarray, ...], grams: np.ndarray, block: int = 65_536) -> float:
+    """Log-probability of the next words of all grams together. Those of all words after a context add up to 1."""
+    after_before, after_last, targets, normaliser = tables
+    total = 0.0
+    for i in range(0, len(grams), block):
+        before, last, word = grams[i : i + block].T
+        aims = targets[word]
+        scores = np.einsum("ij,ij->i", after_before[before] + after_last[last], aims[:, :-1])
+        total += float(scores.sum(dtype=np.float64) + aims[:, -1].sum(dtype=np.float64) - normaliser[before, last].sum())
+    return total
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    result = np.tanh(np.float32(0.5) * x)
+    result += 1
+    result *= np.float32(0.5)
+    return result
 
 
-def _summed(rows: np.ndarray, values: np.ndarray, classes: int) -> np.ndarray:
-    """Sum of the values of each class."""
+def _summed(rows, values) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
+    found, place = np.unique(np.concatenate(rows), return_inverse=True)
+    values = np.concatenate(values)
     size = values.shape[1]
-    places = (rows[:, None] * size + np.arange(size)).ravel()
-    return np.bincount(places, values.ravel(), classes * size).reshape(classes, size).astype(np.float32)
-
-
-def grams(sequences: Iterable[np.ndarray], start: int) -> np.ndarray:
-    """All (before, last, next) classes of the sequences, each led by ``start`` twice."""
-    led = [np.concatenate(([start, start], sequence)) for sequence in sequences]
-    return np.concatenate([np.stack((x[:-2], x[1:-1], x[2:]), axis=1) for x in led])
+    cells = (place[:, None] * size + np.arange(size)).ravel()
+    return found, np.bincount(cells, values.ravel(), len(found) * size).reshape(-1, size).astype(np.float32)
+
+
+def grams(sequences: Iterable[np.ndarray], start: int, contexts: int) -> np.ndarray:
+    """All (class before, last class, next word) of the sequences, each led by the word ``start`` twice."""
+    found = []
+    for sequence in sequences:
+        led = np.concatenate(([start, start], sequence))
+        known = np.where(led < contexts, led, 0)
+        found.append(np.stack((known[:-2], known[1:-1], led[2:]), axis=1))
+    return np.concatenate(found)

@@ -1,12 +1,12 @@
 """Scoring documents with a language model learned from the same corpus.
 
-Token counts cover all training documents. The most frequent tokens are the vocabulary of a log-bilinear
-neural model; all others share one class, inside which smoothed counts tell them apart. So every token of
-every text has a normalised probability.
+Token counts cover all training documents. The frequent tokens are the vocabulary of a log-bilinear neural
+model; it predicts all others as one, inside which smoothed counts tell them apart. So every token of every
+text has a normalised probability.
 
 Every task trains the model on its own part of the corpus, and the parameters are averaged. Frequent
 tokens, whose number is bounded by the share of the corpus that makes a token frequent, are sent to all
-executors with their counts. Only the rare ones are joined.
+executors with their counts and vectors. Only the rare ones are joined.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.neural_lm import LogBilinear, grams
+from larder.llm.neural_lm import LogBilinear, grams, log_probability
 from larder.llm.text import slices, utf8
 from larder.sources.store import materialize
 from larder.sources.tables import read_table
@@ -59,52 +59,65 @@ def token_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 class Vocabulary:
-    """Frequent tokens sorted by hash, with their counts and classes. Class 0 holds all other tokens."""
+    """Frequent tokens sorted by hash, with their counts and numbers: 1 for the most frequent, and so on.
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, classes: int):
+    Number 0 stands for all other tokens. ``shares`` holds each number's share of the corpus.
+    """
+
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, total: int):
         order = np.argsort(tokens)
         self.tokens, self.counts = tokens[order], counts[order]
-        top = np.lexsort((self.tokens, -self.counts))[: classes - 1]
-        self.classes = np.zeros(len(tokens), np.int64)
-        self.classes[top] = np.arange(1, len(top) + 1)
-        self.size = len(top) + 1
-        self.class_counts = np.bincount(self.classes, self.counts, self.size)
+        falling = np.lexsort((self.tokens, -self.counts))
+        self.numbers = np.empty(len(tokens), np.int64)
+        self.numbers[falling] = np.arange(1, len(tokens) + 1)
+        self.others = int(total - self.counts.sum())
+        smoothed = np.concatenate(([self.others], self.counts[falling])) + 0.5
+        self.shares = smoothed / smoothed.sum()
         self.start = int(self.look_up(np.array([END]))[1][0])
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and class of each token."""
+        """Count (0 if not frequent) and number of each token."""
         if not len(self.tokens):
             return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
         place = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
         known = self.tokens[place] == tokens
-        return np.where(known, self.counts[place], 0), np.where(known, self.classes[place], 0)
+        return np.where(known, self.counts[place], 0), np.where(known, self.numbers[place], 0)
 
 
-def _trained(docs: DataFrame, text_col: str, vocabulary, shares: np.ndarray, passes: int) -> LogBilinear:
-    """Train on every partition's texts and average the parameters, weighted by tokens."""
+def _trained(docs: DataFrame, text_col: str, vocabulary, classes: int, passes: int) -> LogBilinear:
+    """Train on every partition's texts and average the parameters.
+
+    A token's vector weighs as much as the token occurs in the partition; the shared parameters weigh as
+    much as the partition has tokens. Only vectors of tokens that occur there leave a task.
+    """
+    model = LogBilinear(vocabulary.value.shares, classes)
+    values = [f"v{i}" for i in range(model.targets.shape[1])]
 
     def train(batches):
-        model, hashes, seen = LogBilinear(shares), _Hashes(), 0
+        words, hashes = vocabulary.value, _Hashes()
+        model, times = LogBilinear(words.shares, classes), np.zeros(len(words.shares), np.int64)
         rng = np.random.default_rng(TaskContext.get().partitionId())
-        words = vocabulary.value
         for batch in batches:
             texts = utf8(batch.column(0))
             for start, end in slices([len(t) for t in texts], 16_000_000):
-                classes = (words.look_up(hashes.of(t))[1] for t in texts[start:end])
-                found = grams(classes, words.start)
+                found = grams((words.look_up(hashes.of(t))[1] for t in texts[start:end]), words.start, classes)
                 for _ in range(passes):
                     model.train(found, rng)
-                seen += len(found)
-        if seen:
-            values = model.parameters()
-            arrays = [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["place", "value", "weight"])
-
-    parts = docs.select(text_col).mapInArrow(train, "place long, value double, weight long")
-    averaged = parts.groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow().sort_by("place")
-    model = LogBilinear(shares)
+                times += np.bincount(found[:, 2], minlength=len(times))
+        if times.any():
+            rows = model.parameters()
+            weights = np.concatenate((times, np.full(len(rows) - len(times), times.sum())))
+            kept = np.flatnonzero(weights)
+            weighted = rows[kept].astype(np.float64) * weights[kept, None]
+            arrays = [pa.array(kept), pa.array(weights[kept]), *map(pa.array, np.ascontiguousarray(weighted.T))]
+            yield from pa.Table.from_arrays(arrays, names=["row", "weight", *values]).to_batches(max_chunksize=65_536)
+
+    schema = ", ".join(["row long", "weight long", *(f"{v} double" for v in values)])
+    parts = docs.select(text_col).mapInArrow(train, schema)
+    means = [(F.sum(v) / F.sum("weight")).cast("float").alias(v) for v in values]
+    averaged = parts.groupBy("row").agg(*means).toArrow()
     if averaged.num_rows:
-        model.load(averaged["value"].to_numpy())
+        model.load(averaged["row"].to_numpy(), np.stack([averaged[v].to_numpy() for v in values], axis=1))
     return model
 
 
@@ -120,8 +133,9 @@ def score_texts(
     """Log10 probability of every whole text, learning from the rows where ``learn`` holds.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, and one end per text.
-    ``classes`` bounds the neural vocabulary. Tokens that make up at least the share ``frequent`` of the
-    corpus, a million at most, are looked up in memory.
+    Tokens that make up at least the share ``frequent`` of the corpus, a million at most, are the neural
+    vocabulary. As context, the most frequent of them stand for themselves and all others are alike;
+    ``classes`` is the number of contexts told apart.
 
     Returns one row per input row: ``id_col``; ``n_tokens``; ``n_known``, those seen in training;
     ``train_tokens``, the size of the training corpus; ``base_score``, the score by smoothed token counts
@@ -132,32 +146,24 @@ def score_texts(
     counts = materialize(token_counts(known, text_col), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("count") >= frequent * total).toArrow()
-    words = Vocabulary(common["token"].to_numpy(), common["count"].to_numpy(), classes)
-    class_counts = words.class_counts.copy()
-    class_counts[0] = total - class_counts[1:].sum()
+    words = Vocabulary(common["token"].to_numpy(), common["count"].to_numpy(), total)
     vocabulary = docs.sparkSession.sparkContext.broadcast(words)
-    model = _trained(known, text_col, vocabulary, (class_counts + 0.5) / (class_counts + 0.5).sum(), passes)
-    tables = docs.sparkSession.sparkContext.broadcast(model.tables())
+    tables = docs.sparkSession.sparkContext.broadcast(_trained(known, text_col, vocabulary, classes, passes).tables())
 
     def score(batches):
         hashes, words = _Hashes(), vocabulary.value
-        (after_before, after_last), normaliser = tables.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             columns = [[] for _ in range(8)]
             for text in utf8(batch.column(1)):
                 tokens = hashes.of(text)
-                count, kind = words.look_up(tokens)
-                led = np.concatenate(([words.start, words.start], kind))
-                before, last = led[:-2], led[1:-1]
-                neural = (after_before[before, kind] + after_last[last, kind] - normaliser[before, last]).sum()
+                count, number = words.look_up(tokens)
+                neural = log_probability(tables.value, grams([number], words.start, classes)) / _LOG_10
                 seen = np.log10(count[count > 0] + 0.5)
-                other = kind == 0
-                rare, times = np.unique(tokens[count == 0], return_counts=True)
-                values = row, len(tokens), len(seen), seen.sum(), neural / _LOG_10, int(other.sum()), rare, times
+                rare, times = np.unique(tokens[number == 0], return_counts=True)
+                values = row, len(tokens), len(seen), seen.sum(), neural, int(times.sum()), rare, times
                 for column, value in zip(columns, values):
                     column.append(value)
-                columns[4][-1] += np.log10(count[other & (count > 0)] + 0.5).sum()
                 row += 1
             kinds = (pa.int64(),) * 3 + (pa.float64(),) * 2 + (pa.int64(),) + (pa.list_(pa.int64()),) * 2
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
@@ -177,7 +183,7 @@ def score_texts(
     )
     # Denominators of the smoothed counts: of the whole corpus, and of the tokens outside the neural vocabulary.
     base = float(np.log10(total + 0.5 * (distinct + 1)))
-    inside = float(np.log10(class_counts[0] + 0.5 * (distinct - (words.size - 1) + 1)))
+    inside = float(np.log10(words.others + 0.5 * (distinct - len(words.tokens) + 1)))
     rare_sum = F.coalesce("rare_sum", F.lit(0.0))
     return parts.join(rare, "row", "left").select(
         F.col("id").alias(id_col),

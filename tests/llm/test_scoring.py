@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm.neural_lm import LogBilinear
+from larder.llm.neural_lm import LogBilinear, log_probability
 from larder.llm.scoring import document_scores, score_texts
 
 SCHEMA = "doc_id long, text string, n_tokens int, token string"
@@ -44,19 +44,30 @@ def test_nothing_to_learn_from(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_tables_are_normalised_and_training_learns_the_order():
-    shares = np.full(4, 0.25)
-    model = LogBilinear(shares, size=8)
-    grams = np.array([[a, b, (b + 1) % 4] for a in range(4) for b in range(4)])
-    for _ in range(400):
-        model.train(grams, np.random.default_rng(1), batch=16)
-    (after_before, after_last), normaliser = model.tables()
-    logs = after_before[:, None, :] + after_last[None] - normaliser[:, :, None]
-    assert np.allclose(np.exp(logs).sum(axis=2), 1)
-    assert (logs.argmax(axis=2) == (np.arange(4) + 1) % 4).all() and np.exp(logs.max(axis=2)).min() > 0.8
+def test_probabilities_add_up_and_training_learns_the_order():
+    # Six words; the last two share a class as context.
+    model = LogBilinear(np.full(6, 1 / 6), contexts=4, size=8)
+    follows = np.array([[a, b, (b + 1) % 6] for a in range(4) for b in range(4)])
+    for _ in range(600):
+        model.train(follows, np.random.default_rng(1), batch=16)
+    copy = LogBilinear(np.full(6, 1 / 6), contexts=4, size=8)
+    copy.load(np.arange(len(model.parameters())), model.parameters())
+    tables = copy.tables(block=4)
+    shares = np.exp([[log_probability(tables, np.array([[a, b, w]])) for w in range(6)] for a in range(4) for b in range(4)])
+    assert np.allclose(shares.sum(axis=1), 1, atol=1e-5)
+    assert (shares.argmax(axis=1) == follows[:, 2]).all() and shares.max(axis=1).min() > 0.8
+
+
+def test_all_tokens_of_a_frequent_share_depend_on_their_context(spark):
+    # Made-up texts in two vocabularies of 300 words each: the word before tells which one goes on.
+    rng = np.random.default_rng(5)
+    texts = [(i, " ".join(f"{'ab'[i % 2]}{w}" for w in rng.integers(0, 300, 200)), 1, "") for i in range(800)]
+    scored = score_texts(spark.createDataFrame(texts, SCHEMA).repartition(2), F.col("doc_id") >= 100, classes=400, passes=3)
+    held_out = scored.where("doc_id < 100").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert held_out[0] - held_out[1] > 0.1 * held_out[2]
 
 
 def test_better_than_counts_on_held_out_documents(spark):
     scores = document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out")
-    neural, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
-    assert neural > base
+    neural, base, tokens = scores.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert neural - base > 0.07 * tokens
