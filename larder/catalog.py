@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans.clicklog import events, forecast, journeys, recipes as views, sessions
-from larder.plans.orders import urgent, value
+from larder.plans.clicklog import bundles, events, forecast, journeys, load, recipes as views, sessions
+from larder.plans.orders import retention, urgent, value
 from larder.plans.places import anchors, campaign, contacts, demand, depots, expansion, geocode, golden, identity, marketing, repair, suppliers
 from larder.plans.recipes import catalog as recipes, matching, search
 from larder.plans.survey import preferences, similar
@@ -93,6 +93,8 @@ QUERIES: dict[str, Query] = {
     "next_recipe_moves": journeys.next_recipe_moves,
     "search_term_outcomes": journeys.search_term_outcomes,
     "recipe_demand_forecast": forecast.recipe_demand_forecast,
+    "peak_open_visits": load.peak_open_visits,
+    "recipe_bundles": bundles.recipe_bundles,
     # streaming and incremental
     "click_log_stream_ingest": streams.click_log_stream_ingest,
     "hourly_event_counts": streams.hourly_event_counts,
@@ -106,6 +108,7 @@ QUERIES: dict[str, Query] = {
     "segment_priority_order_counts": urgent.segment_priority_order_counts,
     "part_urgent_revenue": urgent.part_urgent_revenue,
     "customer_value_scores": value.customer_value_scores,
+    "order_retention_cohorts": retention.order_retention_cohorts,
 }
 
 
