@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.clicklog import bundles, events, forecast, journeys, load, recipes as views, sessions
 from larder.plans.orders import retention, urgent, value
-from larder.plans.places import anchors, campaign, contacts, demand, depots, expansion, geocode, golden, identity, marketing, repair, suppliers
+from larder.plans.places import anchors, campaign, contacts, demand, depots, duplicates, expansion, geocode, golden, identity, marketing, repair, rounds, suppliers
 from larder.plans.recipes import catalog as recipes, matching, search
 from larder.plans.survey import preferences, similar
 from larder.streaming import clicklog as streams
@@ -47,6 +47,8 @@ QUERIES: dict[str, Query] = {
     "address_city_repair": repair.address_city_repair,
     "place_demand_map": demand.place_demand_map,
     "supplier_expansion_sites": expansion.supplier_expansion_sites,
+    "delivery_rounds": rounds.delivery_rounds,
+    "city_duplicate_pairs": duplicates.city_duplicate_pairs,
     # survey
     "recipe_recommendation": preferences.recipe_recommendation,
     "active_preference_counts": preferences.active_preference_counts,
