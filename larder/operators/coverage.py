@@ -1,17 +1,48 @@
 """Choosing a few candidates that together serve as many members as possible.
 
-The greedy choice takes the candidate that serves the most members not yet served, again and again. A
-candidate's gain can only fall as others are chosen, so an old gain is an upper bound. Each round therefore
-recounts only the candidates with the highest bounds, until the best of them beats every bound left.
+The greedy choice takes the candidate that serves the most members not yet served, again and again. Each
+round works out an upper bound of what every candidate would gain, and counts exactly only for those with
+the highest bounds, until the best of them beats every bound left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.sources.store import materialize
 
+POPULAR = 6  # features whose combinations are counted exactly in the bounds
+
+
+def gain_bounds(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """At most how many members each candidate serves: ``candidate, bound``, without those that serve nobody.
+
+    Members with several of a candidate's features must not count several times, or the bounds say little.
+    So members are counted exactly by the most popular features they have. Those whom a candidate's popular
+    features don't serve are added up over its other features, which few members have in common.
+    """
+    wanted = groups.select(F.explode("features").alias("feature"), "weight").groupBy("feature").agg(F.sum("weight").alias("demand"))
+    top = wanted.orderBy(F.desc("demand"), "feature").limit(POPULAR).collect()
+    popular = F.array(*[F.lit(r["feature"]) for r in top]).cast(groups.schema["features"].dataType)
+
+    def common(features: str) -> Column:
+        return F.array_intersect(popular, features)
+
+    members = groups.select("weight", common("features").alias("theirs"), F.array_except("features", popular).alias("others"))
+    split = candidates.select("candidate", common("offered").alias("own"), F.array_except("offered", popular).alias("others"))
+    kinds = F.broadcast(split.select("own").distinct())
+    served = F.arrays_overlap("own", "theirs")
+    sure = members.groupBy("theirs").agg(F.sum("weight").alias("weight")).join(kinds, served)
+    sure = sure.groupBy("own").agg(F.sum("weight").alias("sure"))
+    rest = members.select("theirs", "weight", F.explode("others").alias("feature")).groupBy("theirs", "feature")
+    rest = rest.agg(F.sum("weight").alias("weight")).join(kinds, ~served)
+    rest = rest.groupBy("own", "feature").agg(F.sum("weight").alias("more"))
+    offered = split.select("candidate", "own", F.explode_outer("others").alias("feature"))
+    more = offered.join(rest, ["own", "feature"], "left").groupBy("candidate", "own").agg(F.sum("more").alias("more"))
+    bound = F.coalesce("sure", F.lit(0)) + F.coalesce("more", F.lit(0))
+    return more.join(sure, "own", "left").select("candidate", bound.alias("bound")).where("bound > 0")
+
 
 def greedy_cover(groups: DataFrame, covers: DataFrame, rounds: int, batch: int = 64) -> list[tuple]:
     """The candidates chosen in up to ``rounds`` rounds: (candidate, members newly served, members left).
@@ -21,25 +52,21 @@ def greedy_cover(groups: DataFrame, covers: DataFrame, rounds: int, batch: int =
     with a feature it covers. Ties go to the smallest candidate. It ends early when no candidate serves
     anyone. Members stay in Spark; the driver sees ``batch`` candidates at a time, more if that isn't enough.
     """
-    spark = groups.sparkSession
-    groups = groups.select(F.xxhash64("features").alias("group"), "features", "weight")
-    members = materialize(groups.select("group", "weight", F.explode("features").alias("feature")), "members")
+    groups = materialize(groups.select("features", "weight"), "members")
     left = groups.agg(F.sum("weight")).first()[0] or 0
-    covers = materialize(covers.select("candidate", "feature").distinct(), "covers")
-    kind = covers.schema["candidate"].dataType.simpleString()
-    demand = members.groupBy("feature").agg(F.sum("weight").alias("demand"))
-    bounds = covers.join(demand, "feature").groupBy("candidate").agg(F.sum("demand").alias("bound"))
-    bounds = materialize(bounds, "bounds")
+    candidates = materialize(covers.groupBy("candidate").agg(F.collect_set("feature").alias("offered")), "covers")
+    served = F.arrays_overlap("features", "offered")
     chosen = []
-    for _ in range(rounds):
+    while left and len(chosen) < rounds:
+        bounds = materialize(gain_bounds(groups, candidates), "bounds")
         gains, size = {}, batch
         while True:
             top = bounds.orderBy(F.desc("bound"), "candidate").limit(size).collect()
             new = [r["candidate"] for r in top if r["candidate"] not in gains]
             gains |= dict.fromkeys(new, 0)
-            asked = covers.join(F.broadcast(spark.createDataFrame([(c,) for c in new], f"candidate {kind}")), "candidate")
-            served = members.join(asked, "feature").select("candidate", "group", "weight").distinct()
-            gains |= {r[0]: r[1] for r in served.groupBy("candidate").agg(F.sum("weight")).collect()}
+            asked = candidates.where(F.col("candidate").isin(new))
+            counted = groups.join(F.broadcast(asked), served).groupBy("candidate").agg(F.sum("weight"))
+            gains |= {r[0]: r[1] for r in counted.collect()}
             best = min(gains, key=lambda c: (-gains[c], c), default=None)
             if len(top) < size or (-gains[best], best) <= (-top[-1]["bound"], top[-1]["candidate"]):
                 break
@@ -48,9 +75,6 @@ def greedy_cover(groups: DataFrame, covers: DataFrame, rounds: int, batch: int =
             break
         left -= gains[best]
         chosen.append((best, gains[best], left))
-        fresh = spark.createDataFrame(list(gains.items()), f"candidate {kind}, gain long")
-        bounds = bounds.join(F.broadcast(fresh), "candidate", "left").select("candidate", F.coalesce("gain", "bound").alias("bound"))
-        bounds = materialize(bounds.where(F.col("candidate") != F.lit(best)), "bounds")
-        done = members.join(covers.where(F.col("candidate") == F.lit(best)), "feature").select("group").distinct()
-        members = materialize(members.join(done, "group", "left_anti"), "members")
+        taken = candidates.where(F.col("candidate") == F.lit(best))
+        groups = materialize(groups.join(F.broadcast(taken), served, "left_anti"), "members")
     return chosen

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from larder.operators.coverage import greedy_cover
+from larder.operators.coverage import gain_bounds, greedy_cover
 from larder.plans.recipes.matching import best_recipes
 from larder.plans.survey.similar import alike_customers
 
@@ -64,3 +64,10 @@ def test_greedy_cover_equals_a_direct_computation(spark, batch):
     table = spark.createDataFrame([(c, f) for c, own in covers.items() for f in own], "candidate long, feature long")
     assert greedy_cover(members, table, 12, batch) == wanted
     assert greedy_cover(members.limit(0), table, 3) == greedy_cover(members, table.limit(0), 3) == []
+
+
+def test_gain_bounds_count_members_with_several_offered_features_once(spark):
+    groups = spark.createDataFrame([(["a", "b", "c"], 10), (["a", "b"], 5), (["d"], 2), (["e"], 1)], "features array<string>, weight long")
+    offers = [("x", ["a", "b", "c"]), ("y", ["b", "d", "nowhere"]), ("z", ["nowhere"])]
+    bounds = gain_bounds(groups, spark.createDataFrame(offers, "candidate string, offered array<string>"))
+    assert sorted(map(tuple, bounds.collect())) == [("x", 15), ("y", 17)]
