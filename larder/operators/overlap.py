@@ -2,7 +2,7 @@
 
 Items are put in one order for all sets, rarest first. If two sets share at least ``o`` items, the first
 ``size - o + k`` items of both have ``k`` in common, for any ``k`` up to ``o``. So sets are joined on
-combinations of up to three rare items instead of on single, popular ones, and combinations are only taken
+combinations of a few rare items instead of on single, popular ones, and combinations are only taken
 from the front of each set.
 """
 
@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import join_small
+from larder.operators.joins import join_large, join_small
 from larder.operators.ranking import top_k_per_group
 from larder.sources.store import materialize
 
 MOST_ITEMS = 3  # in a key
+CLOSE = 0.75  # Sets this similar differ in few items, so keys of
+CLOSE_ITEMS = 5  # are few as well, and far fewer sets share them.
 
 
 def rarest_first(sets: DataFrame, items: str) -> DataFrame:
@@ -46,19 +48,42 @@ def _share(share: float, size: Column) -> Column:
     return F.greatest(F.ceil(F.lit(share) * size - 1e-9), F.lit(1)).cast("int")
 
 
+def _longest(share: float) -> int:
+    return CLOSE_ITEMS if share >= CLOSE else MOST_ITEMS
+
+
 def _similar_keys(sets: DataFrame, share: float) -> DataFrame:
     size = F.size("items")
     needed = _share(share, size)
     # A partner has at most size / share items, and the larger of both decides how long the keys are.
     most = _share(share, F.floor(size / share + 1e-9)) if share else F.lit(1)
     found = None
-    for count in range(1, MOST_ITEMS + 1):
-        own = sets.where((F.least(needed, F.lit(MOST_ITEMS)) <= count) & (F.lit(count) <= F.least(most, size)))
+    for count in range(1, _longest(share) + 1):
+        own = sets.where((F.least(needed, F.lit(_longest(share))) <= count) & (F.lit(count) <= F.least(most, size)))
         keyed = item_keys(own, "items", size - needed + count, count)
         found = keyed if found is None else found.unionByName(keyed)
     return found
 
 
+def similar_pairs(waiting: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+    """Each of the ``waiting`` sets with every set at least ``share`` alike: ``set_id, with, first, similarity``.
+
+    Sets have ``set_id``, ``items`` in one common order and ``first``, the smallest member. Every pair comes
+    out of the join once, so no repeats have to be stored and removed.
+    """
+    left = _similar_keys(waiting, share).select("set_id", "items", "key")
+    right = _similar_keys(sets, share).select(F.col("set_id").alias("with"), F.col("items").alias("theirs"), "first", "key")
+    sizes = F.size("items"), F.size("theirs")
+    alike = F.least(*sizes) >= F.lit(share) * F.greatest(*sizes) - 1e-9
+    pairs = join_large(left, right, "key").where(alike).withColumn("shared", F.array_intersect("items", "theirs"))
+    # Of the keys that a pair has in common, only the one made of its first shared items counts.
+    count = F.least(_share(share, F.greatest(*sizes)), F.lit(_longest(share)))
+    pairs = pairs.where((F.size("key") == count) & (F.col("key") == F.slice("shared", 1, count)))
+    shared = F.size("shared")
+    similar = pairs.select("set_id", "with", "first", (shared / (sizes[0] + sizes[1] - shared)).alias("similarity"))
+    return similar.where(F.col("similarity") >= share)
+
+
 def most_similar(sets: DataFrame, k: int, levels: tuple[float, ...] = (0.75, 0.5, 0.3, 0.0)) -> DataFrame:
     """For every distinct set, the ``k`` members of any sets that are most similar to it.
 
@@ -67,28 +92,24 @@ def most_similar(sets: DataFrame, k: int, levels: tuple[float, ...] = (0.75, 0.5
     need no search. For the others the required similarity falls from level to level, and a set leaves as soon
     as ``k`` members reach it. Returns ``set_id`` and ``nearest``, an array of (similarity, member), best first.
     """
-    sets = materialize(rarest_first(sets, "items"), "item-sets")
+    sets = materialize(rarest_first(sets, "items").withColumn("first", F.element_at("members", 1)), "item-sets")
     full = F.size("members") >= k
     own = F.transform("members", lambda m: F.struct(F.lit(1.0).alias("similarity"), m.alias("member")))
     results = [sets.where(full).select("set_id", own.alias("nearest"))]
     waiting = sets.where(~full)
     for share in levels:
-        left = _similar_keys(waiting, share).select("set_id", "items", "key")
-        right = _similar_keys(sets, share).select(F.col("items").alias("theirs"), "members", "key")
-        sizes = F.size("items"), F.size("theirs")
-        alike = F.least(*sizes) >= F.lit(share) * F.greatest(*sizes) - 1e-9
-        pairs = left.join(right, "key").where(alike).groupBy("set_id", F.element_at("members", 1).alias("with"))
-        pairs = pairs.agg(F.first(F.struct("items", "theirs", "members")).alias("pair")).select("set_id", "pair.*")
-        shared = F.size(F.array_intersect("items", "theirs"))
-        similar = pairs.select("set_id", "members", (shared / (F.size("items") + F.size("theirs") - shared)).alias("similarity"))
-        similar = similar.where(F.col("similarity") >= share).select("set_id", "similarity", F.explode("members").alias("member"))
-        best = top_k_per_group(similar, ["set_id"], [("similarity", False), ("member", True)], k)
+        similar = similar_pairs(waiting, sets, share)
+        # The nearest k members lie in the nearest k sets, in the order of their first members.
+        close = top_k_per_group(similar, ["set_id"], [("similarity", False), ("first", True)], k).drop("rank")
+        close = join_large(close, sets.select(F.col("set_id").alias("with"), "members"), "with")
+        close = close.select("set_id", "similarity", F.explode("members").alias("member"))
+        best = top_k_per_group(close, ["set_id"], [("similarity", False), ("member", True)], k)
         nearest = F.array_sort(F.collect_list(F.struct("rank", "similarity", "member")))
         best = best.groupBy("set_id").agg(nearest.alias("nearest"))
         best = materialize(best.select("set_id", F.transform("nearest", lambda x: F.struct(x.similarity.alias("similarity"), x.member.alias("member"))).alias("nearest")), "similar-sets")
         done = best.where((F.size("nearest") >= k) | F.lit(share == levels[-1]))
         results.append(done)
-        waiting = waiting.join(done, "set_id", "left_anti")
+        waiting = join_large(waiting, done, "set_id", "left_anti")
         if share != levels[-1]:
             waiting = materialize(waiting, "waiting-sets")
             if waiting.isEmpty():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.joins import join_small
+from larder.operators.joins import join_large, join_small
 from larder.operators.overlap import most_similar
 from larder.operators.ranking import top_k_per_group
 from larder.sources.store import materialize
@@ -21,12 +21,12 @@ def alike_customers(chosen: DataFrame, k: int) -> DataFrame:
     customers = chosen.groupBy("customer_id").agg(F.array_sort(F.collect_list("tag_id")).alias("items"))
     customers = materialize(customers, "preference-sets")
     sets = customers.groupBy("items").agg(F.min("customer_id").alias("set_id"))
-    of_set = customers.join(sets, "items").select("customer_id", "set_id", "items")
+    of_set = join_large(customers, sets, "items").select("customer_id", "set_id", "items")
     members = top_k_per_group(of_set, ["set_id"], [("customer_id", True)], k + 1)
     members = members.groupBy("set_id").agg(F.first("items").alias("items"), F.array_sort(F.collect_list("customer_id")).alias("members"))
     nearest = most_similar(members, k + 1)
     others = F.slice(F.filter("nearest", lambda x: x.member != F.col("customer_id")), 1, k)
-    ranked = of_set.join(nearest, "set_id").select("customer_id", F.posexplode(others).alias("place", "other"))
+    ranked = join_large(of_set, nearest, "set_id").select("customer_id", F.posexplode(others).alias("place", "other"))
     return ranked.select(
         "customer_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("other.member").alias("other_id"), "other.similarity"
     )

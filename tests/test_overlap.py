@@ -5,6 +5,7 @@ import random
 import pytest
 
 from larder.operators.coverage import gain_bounds, greedy_cover
+from larder.operators.overlap import rarest_first, similar_pairs
 from larder.plans.recipes.matching import best_recipes
 from larder.plans.survey.similar import alike_customers
 
@@ -71,3 +72,13 @@ def test_gain_bounds_count_members_with_several_offered_features_once(spark):
     offers = [("x", ["a", "b", "c"]), ("y", ["b", "d", "nowhere"]), ("z", ["nowhere"])]
     bounds = gain_bounds(groups, spark.createDataFrame(offers, "candidate string, offered array<string>"))
     assert sorted(map(tuple, bounds.collect())) == [("x", 15), ("y", 17)]
+
+
+@pytest.mark.parametrize("share", [0.75, 0.3, 0.0])
+def test_similar_sets_meet_once_however_many_items_they_share(spark, share):
+    rng = random.Random(5)
+    sets = {i: frozenset(rng.sample(range(9), rng.randrange(1, 9))) for i in range(60)}
+    table = spark.createDataFrame([(i, sorted(own), i) for i, own in sets.items()], "set_id long, items array<long>, first long")
+    table = rarest_first(table, "items")
+    wanted = [(a, b) for a, own in sets.items() for b, x in sets.items() if own & x and len(own & x) / len(own | x) >= share]
+    assert sorted((r["set_id"], r["with"]) for r in similar_pairs(table, table, share).collect()) == sorted(wanted)
