@@ -144,14 +144,15 @@ def largest_overlap(sets: DataFrame, indexed: DataFrame) -> DataFrame:
     results, missing = [], 0
     while not waiting.isEmpty():
         overlap = F.size("items") - missing
-        large = keyed(waiting.where(overlap > MOST_ITEMS), F.lit(missing + MOST_ITEMS), MOST_ITEMS).join(entries, "key")
+        large = keyed(waiting.where(overlap > MOST_ITEMS), F.lit(missing + MOST_ITEMS), MOST_ITEMS)
+        large = join_large(large, entries, "key")
         found = large.where(F.size(F.array_intersect("items", "theirs")) == overlap).select("set_id", overlap.alias("overlap"), "target")
         for count, first in firsts.items():
-            small = keyed(waiting.where(overlap == count), F.size("items"), count).join(first, "key")
+            small = join_large(keyed(waiting.where(overlap == count), F.size("items"), count), first, "key")
             found = found.unionByName(small.select("set_id", overlap.alias("overlap"), "target"))
         found = materialize(found.groupBy("set_id", "overlap").agg(F.min("target").alias("target")), "overlaps")
         results.append(found)
-        waiting = materialize(waiting.join(found, "set_id", "left_anti"), "waiting-sets")
+        waiting = materialize(join_large(waiting, found, "set_id", "left_anti"), "waiting-sets")
         missing += 1
     if not results:
         return waiting.join(indexed.select("target"), F.lit(False)).select("set_id", F.lit(0).alias("overlap"), "target")

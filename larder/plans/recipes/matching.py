@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.coverage import greedy_cover
-from larder.operators.joins import join_small
+from larder.operators.joins import join_large, join_small
 from larder.operators.overlap import largest_overlap
 from larder.plans.recipes.catalog import clean_catalog, tag_index
 from larder.plans.survey.preferences import customer_tag_profile
@@ -28,7 +28,7 @@ def best_recipes(profiles: DataFrame, index: DataFrame) -> DataFrame:
     )
     indexed = recipes.groupBy("items").agg(F.min(F.struct("recipe_id", "recipe_tags")).alias("target"))
     best = largest_overlap(sets.select("set_id", F.col("tags").alias("items")), indexed)
-    found = profiles.join(sets, "tags").join(best, "set_id")
+    found = join_large(join_large(profiles, sets, "tags"), best, "set_id")
     return found.select("customer_id", "target.recipe_id", F.col("overlap").cast("int").alias("overlap"), "target.recipe_tags")
 
 

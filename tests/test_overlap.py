@@ -5,6 +5,7 @@ import random
 import pytest
 
 from larder.operators.coverage import gain_bounds, greedy_cover
+from larder.operators.joins import join_large
 from larder.operators.overlap import rarest_first, similar_pairs
 from larder.plans.recipes.matching import best_recipes
 from larder.plans.survey.similar import alike_customers
@@ -74,6 +75,14 @@ def test_gain_bounds_count_members_with_several_offered_features_once(spark):
     assert sorted(map(tuple, bounds.collect())) == [("x", 15), ("y", 17)]
 
 
+def test_large_joins_never_broadcast_a_table_for_its_small_files(spark, tmp_path):
+    spark.range(20000).selectExpr("id div 20000 AS kind", "array_repeat('tag', 50) AS tags").write.parquet(f"{tmp_path}/alike")
+    alike = spark.read.parquet(f"{tmp_path}/alike")
+    found = join_large(alike, alike.withColumnRenamed("kind", "other"), "tags", "left_semi")
+    assert found.count() == 20000
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("share", [0.75, 0.3, 0.0])
 def test_similar_sets_meet_once_however_many_items_they_share(spark, share):
     rng = random.Random(5)
