@@ -1,19 +1,69 @@
 """Graph algorithms as iterated DataFrame joins and aggregates.
 
 Neither algorithm materialises the pairs of members of a group: PageRank on a co-occurrence
-graph works from the group-to-member incidence table, and connected components link each
+graph works from blocks of groups with their members, and connected components link each
 group's members to the group's smallest member (a star) instead of to each other. Both iterate
-on tables with one row per node or per incidence, and write each round to a table under the checkpoint
+on tables with one row per node, and write each round to a table under the checkpoint
 folder, which keeps the plan, the lineage and the size estimates short.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.sources.store import materialize
 
+# Memberships in a block of groups. Larger blocks share more nodes between their groups, and take more memory.
+BLOCK_MEMBERSHIPS = 500_000
+
+
+def _packed(members: pd.DataFrame) -> pd.DataFrame:
+    """A block's groups as one row: its nodes, the size of each group, and the members' places among the nodes."""
+    group, _ = pd.factorize(members["g"])
+    shared = np.bincount(group)[group] > 1
+    if not shared.any():
+        return pd.DataFrame({"block": [], "nodes": [], "sizes": [], "places": []})
+    order = np.argsort(group[shared], kind="stable")
+    nodes, places = np.unique(members["id"].to_numpy()[shared][order], return_inverse=True)
+    sizes = np.bincount(group[shared])
+    return pd.DataFrame(
+        {"block": members["block"].iloc[:1], "nodes": [nodes], "sizes": [sizes[sizes > 0]], "places": [places]}
+    )
+
+
+def _received(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+    """What each node of a block gets from the other members of its groups there."""
+    nodes, sizes, places = (block[name].iloc[0] for name in ("nodes", "sizes", "places"))
+    x = np.zeros(len(nodes))
+    x[np.searchsorted(nodes, sent["id"])] = sent["x"]
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    others = np.bincount(group, x[places])[group] - x[places]
+    return pd.DataFrame({"id": nodes, "received": np.bincount(places, others, len(nodes))})
+
+
+def group_blocks(incidence: DataFrame, nodes: DataFrame, block_memberships: int = BLOCK_MEMBERSHIPS) -> DataFrame:
+    """The groups of distinct ``g, v`` pairs with two members or more, in blocks of one row each.
+
+    ``nodes`` gives every ``v`` its number ``id``.
+    """
+    blocks = -(-incidence.count() // block_memberships)
+    numbered = incidence.join(nodes, "v").select("g", "id", F.pmod(F.xxhash64("g"), F.lit(max(blocks, 1))).alias("block"))
+    return numbered.groupBy("block").applyInPandas(
+        _packed, "block bigint, nodes array<bigint>, sizes array<int>, places array<int>"
+    )
+
+
+def received_from_groups(blocks: DataFrame, sent: DataFrame) -> DataFrame:
+    """Per node: the sum, over its groups, of what the other members send. ``sent`` has ``id, x, blocks``.
+
+    A block gets the value of each of its nodes once, and returns one sum for each.
+    """
+    sent = sent.select("id", "x", F.explode("blocks").alias("block"))
+    received = blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(_received, "id bigint, received double")
+    return received.groupBy("id").agg(F.sum("received").alias("received"))
 
 
 def cooccurrence_pagerank(
@@ -21,41 +71,36 @@ def cooccurrence_pagerank(
 ) -> DataFrame:
     """PageRank on the graph where two nodes are joined by the number of groups holding both.
 
-    ``incidence`` holds distinct (group, node) pairs. With x(a) = r(a) / W(a) and
-    X(s) = sum of x over the nodes of group s, the rank flowing into node b is
-    sum over groups s holding b of (X(s) - x(b)), so each round is two joins and two
-    aggregates over the incidence, however large a group is. Nodes with no edge (seen only in
-    groups of one node) all start equal and stay equal, so their total rank is tracked on the
-    driver in closed form. Returns ``node, rank``; ranks sum to 1.
+    With x(a) = r(a) / W(a) and X(s) = sum of x over the nodes of group s, the rank flowing into
+    node b is the sum over groups s holding b of (X(s) - x(b)). The groups are cut into blocks, and a
+    round moves one value per node and block to the blocks and one back, however many groups of the
+    block hold the node. Nodes with no edge (seen only in groups of one node) all start equal and stay
+    equal, so their total rank is tracked on the driver in closed form. Returns ``node, rank``; ranks sum to 1.
     """
-    inc = incidence.select(F.col(group).alias("g"), F.col(node).alias("v")).distinct().checkpoint()
-    sizes = inc.groupBy("g").agg(F.count("*").alias("size"))
-    nodes = (
-        inc.join(sizes, "g")
-        .groupBy("v")
-        .agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("degree"))
-        .checkpoint()
-    )
+    inc = materialize(incidence.select(F.col(group).alias("g"), F.col(node).alias("v")).dropna().distinct(), "memberships")
+    names = materialize(inc.select("v").distinct().withColumn("id", F.monotonically_increasing_id()), "nodes")
+    blocks = materialize(group_blocks(inc, names), "blocks")
+    places = blocks.select(F.explode("nodes").alias("id"), "block").groupBy("id").agg(F.collect_list("block").alias("blocks"))
+    # With a value of one from every node, a node gets the number of its links.
+    weights = received_from_groups(blocks, places.withColumn("x", F.lit(1.0))).withColumnRenamed("received", "weight")
+    nodes = names.select("id").join(places, "id", "left").join(weights, "id", "left")
+    nodes = materialize(nodes.select("id", "blocks", F.coalesce("weight", F.lit(0.0)).alias("weight")), "links")
     counts = nodes.agg(F.count("*").alias("n"), F.count_if(F.col("weight") == 0).alias("dangling")).first()
     n, dangling = counts["n"], counts["dangling"]
     if not n:
-        return nodes.select(F.col("v").alias(node), F.lit(0.0).alias("rank")).limit(0)
+        return names.select(F.col("v").alias(node), F.lit(0.0).alias("rank")).limit(0)
     teleport = (1.0 - damping) / n
-    ranks = nodes.select("v", "weight", "degree", F.lit(1.0 / n).alias("r"))
+    ranks = nodes.withColumn("r", F.lit(1.0 / n))
     dangling_rank = 1.0 / n
-    for i in range(rounds):
+    for _ in range(rounds):
         dangling_mass = dangling * dangling_rank
-        share = F.when(F.col("weight") > 0, F.col("r") / F.col("weight")).otherwise(F.lit(0.0))
-        x = ranks.select("v", share.alias("x"))
-        group_mass = inc.join(x, "v").groupBy("g").agg(F.sum("x").alias("X"))
-        inflow = inc.join(group_mass, "g").groupBy("v").agg(F.sum("X").alias("inflow"))
-        step = ranks.join(x, "v").join(inflow, "v", "left")
-        received = F.coalesce(F.col("inflow"), F.lit(0.0)) - F.col("degree") * F.col("x")
+        sent = ranks.where(F.col("weight") > 0).select("id", "blocks", (F.col("r") / F.col("weight")).alias("x"))
+        step = ranks.join(received_from_groups(blocks, sent), "id", "left")
+        received = F.coalesce(F.col("received"), F.lit(0.0))
         new_r = F.lit(teleport) + F.lit(damping) * (received + F.lit(dangling_mass / n))
-        ranks = step.select("v", "weight", "degree", new_r.alias("r"))
         dangling_rank = teleport + damping * dangling_mass / n
-        ranks = materialize(ranks, "pagerank")
-    return ranks.select(F.col("v").alias(node), F.col("r").alias("rank"))
+        ranks = materialize(step.select("id", "blocks", "weight", new_r.alias("r")), "pagerank")
+    return names.join(ranks, "id").select(F.col("v").alias(node), F.col("r").alias("rank"))
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, group: str) -> DataFrame:

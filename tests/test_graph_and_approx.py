@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from larder.catalog import QUERIES
+from larder.operators.graph import group_blocks, received_from_groups
 from larder.plans.clicklog.events import load_events
 from larder.plans.clicklog.sessions import session_summary
 from larder.plans.places.geocode import geocoded_customers_frame
@@ -49,6 +50,21 @@ def test_pagerank_matches_dense_iteration(spark, sf0001):
         assert math.isclose(got[v], r[i], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_a_block_of_groups_takes_and_returns_each_node_once(spark):
+    # 200 groups hold the nodes a, b and c; one holds c and d, and one only e.
+    pairs = [(f"g{i}", v) for i in range(200) for v in "abc"] + [("h", "c"), ("h", "d"), ("i", "e")]
+    ids = {v: i for i, v in enumerate("edcba")}
+    nodes = spark.createDataFrame(list(ids.items()), "v string, id bigint")
+    blocks = group_blocks(spark.createDataFrame(pairs, "g string, v string"), nodes, 100).cache()
+    moved = blocks.select("block", F.explode("nodes").alias("id"))
+    assert 2 <= blocks.count() <= 7
+    assert moved.count() <= 3 * blocks.count() + 1
+    sent = moved.groupBy("id").agg(F.collect_list("block").alias("blocks")).withColumn("x", F.pow(F.lit(10.0), "id"))
+    got = {r["id"]: r["received"] for r in received_from_groups(blocks, sent).collect()}
+    a, b, c, d = (10.0 ** ids[v] for v in "abcd")
+    assert got == {ids["a"]: 200 * (b + c), ids["b"]: 200 * (a + c), ids["c"]: 200 * (a + b) + d, ids["d"]: c}
+
+
 def test_identity_clusters_match_union_find(spark, odd):
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in QUERIES["customer_identity_clusters"](spark, odd).collect()}
     customers = read_table(spark, odd, "customer_data").collect()
