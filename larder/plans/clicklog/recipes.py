@@ -21,6 +21,8 @@ from larder.sources.tables import read_table
 ROLLING_DAYS = 7
 # Relative standard error for approximate distinct counts; 0.4% keeps results within 2% in practice.
 DISTINCT_RSD = 0.004
+# Viewed recipes, each with the list of its tags, that one task takes when it collects the tags of sessions.
+PAIRS_PER_TASK = 500_000
 
 
 def _views(events: DataFrame) -> DataFrame:
@@ -64,16 +66,28 @@ def event_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sessions_per_tag(viewed: DataFrame, tags: DataFrame, parts: int) -> DataFrame:
+    """Distinct sessions with a view of a recipe that carries the tag. ``tags`` has one row per recipe.
+
+    Recipes bring their tags as a list, and the rows are dealt by session before the lists are opened. Each
+    session then meets its tags in one task, which holds every pair of the two once and counts them by tag.
+    """
+    seen = join_small(viewed.where(F.col("session_id").isNotNull()), tags, "recipe_id").select("session_id", "tags")
+    pairs = seen.repartition(parts, "session_id").select("session_id", F.explode("tags").alias("tag")).distinct()
+    return pairs.groupBy("tag").agg(F.count("*").alias("sessions"))
+
+
 def recipe_popularity_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views, distinct recipes and distinct sessions attributed to each recipe tag."""
     per_pair = _views(load_events(spark, tables_dir)).groupBy("recipe_id", "session_id").agg(F.count("*").alias("n"))
-    tags = tag_index(read_table(spark, tables_dir, "recipe")).select("recipe_id", "tag")
-    joined = join_small(per_pair, tags, "recipe_id")
-    return joined.groupBy("tag").agg(
-        F.sum("n").alias("views"),
-        F.count_distinct("recipe_id").alias("recipes"),
-        F.count_distinct("session_id").alias("sessions"),
-    )
+    per_pair = materialize(per_pair, "recipe-sessions")
+    index = tag_index(read_table(spark, tables_dir, "recipe"))
+    tags = materialize(index.groupBy("recipe_id").agg(F.collect_set("tag").alias("tags")), "recipe-tags")
+    per_recipe = per_pair.groupBy("recipe_id").agg(F.sum("n").alias("n"))
+    views = join_small(per_recipe, tags, "recipe_id").select("n", F.explode("tags").alias("tag"))
+    views = views.groupBy("tag").agg(F.sum("n").alias("views"), F.count("*").alias("recipes"))
+    sessions = sessions_per_tag(per_pair, tags, -(-per_pair.count() // PAIRS_PER_TASK) or 1)
+    return views.join(sessions, "tag", "left").select("tag", "views", "recipes", F.coalesce("sessions", F.lit(0)).alias("sessions"))
 
 
 def rolling_7day_recipe_views(spark: SparkSession, tables_dir: str) -> DataFrame:

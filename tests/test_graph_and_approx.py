@@ -191,3 +191,9 @@ def test_approx_top_recipes_within_bound(spark, sf001):
     for rid, v in exact.items():
         if v > twentieth + 0.002 * total:
             assert rid in got
+
+
+def test_tag_popularity_does_not_repeat_its_rows_for_each_distinct_count(spark, sf0001):
+    # An Expand node copies every pair of tag and session for every distinct count, and each task holds the copies.
+    plan = QUERIES["recipe_popularity_by_tag"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
