@@ -125,6 +125,20 @@ def test_repeated_event_without_a_time_is_stored_once(spark):
     assert state.events().count() == 2
 
 
+def test_event_is_stored_once_and_counted_once_however_it_is_spelt(spark):
+    state = ClickLogState(spark, tempfile.mkdtemp(prefix="larder-spelt-"))
+    when = datetime(2024, 3, 1)
+    # Payloads made up for the test: the first can't be read, as its event is a number.
+    number, text = [(1, "a", when, '{"event": 5}')], [(1, "a", when, '{"event": "5"}')]
+    for batch, rows in enumerate([number, text, number, text]):
+        state.apply(_log(spark, rows), batch)
+    state.apply(_log(spark, [(2, "b", when, None)]), 4)
+    stored = sorted((r["event_id"], r["readable"], r["counted"]) for r in state.read("events").collect())
+    assert stored == [(1, False, True), (1, True, False), (2, False, True)]
+    assert state.events().count() == 1
+    assert [r["events"] for r in state.hourly_counts().collect()] == [1]
+
+
 def test_late_checkout_withdraws_stored_carts(spark):
     def step(event, session, kind, hour, recipe=None):
         payload = f'{{"event": "{kind}", "recipe_id": "{recipe}"}}' if recipe else f'{{"event": "{kind}"}}'
