@@ -61,7 +61,7 @@ def next_recipe_moves(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
 def searches_and_views(raw: DataFrame) -> DataFrame:
     """Distinct searches, with their tidied term, and recipe views of the raw click log."""
     ids = ["event_id", "session_id", "event_timestamp"]
-    parsed = spread_if_narrow(raw).select(*ids, parse_payload("event_details", "query").alias("payload"))
+    parsed = spread_if_narrow(raw, 0.5).select(*ids, parse_payload("event_details", "query").alias("payload"))
     event_type, _, readable = payload_columns(F.col("payload"))
     query = F.get("payload", F.lit(0))["query"]
     text = F.when(F.schema_of_variant(query) == F.lit("STRING"), query.cast("string"))

@@ -5,6 +5,7 @@ import tempfile
 
 from larder.__main__ import main
 from larder.operators.partitions import spread_if_narrow
+from larder.plans.clicklog.events import parse_events
 from larder.sources.store import (
     current_snapshot_path,
     intermediate_tables_removed,
@@ -51,6 +52,14 @@ def test_spread_only_narrow_inputs(spark):
     assert spread_if_narrow(wide) is wide
 
 
+def test_log_in_a_few_splits_less_than_cores_is_not_shuffled_whole(spark):
+    cores = spark.sparkContext.defaultParallelism
+    raw = spark.range(0, 1000, numPartitions=cores - 1).selectExpr(
+        "id event_id", "'s' session_id", "timestamp_ntz '2026-03-01' event_timestamp", "'{}' event_details"
+    )
+    assert parse_events(raw).rdd.getNumPartitions() == cores - 1
+
+
 def test_cli_lists_and_prints_sql(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from larder.plans.clicklog.events import all_events, clean_events, invalid_payloads
 from larder.plans.clicklog.sessions import daily_report
 from larder.sources.tables import read_table
+from larder.streaming import clicklog
 from larder.streaming.clicklog import ClickLogState, start_click_log_stream, upsert_daily_report, upsert_open_carts
 from tests.oracle import normalise
 
@@ -125,6 +126,40 @@ def test_repeated_event_without_a_time_is_stored_once(spark):
     assert state.events().count() == 2
 
 
+def test_a_day_with_more_events_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clicklog, "SLOT_ROWS", 5, raising=False)
+    monkeypatch.setattr(clicklog, "TASK_ROWS", 10, raising=False)
+    state = ClickLogState(spark, tempfile.mkdtemp(prefix="larder-busy-"))
+    # A day with one session that never rests and many short ones, made up for the test.
+    rows = [_view(n, "busy" if n % 2 else f"s{n}", 1, n % 24) for n in range(400)]
+    for batch in range(2):
+        state.apply(_log(spark, rows[: 200 * (batch + 1)]), batch)
+        # A task writes one file for the day.
+        sizes = [r["count"] for r in state.read("events").groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 200 * (batch + 1)
+        assert max(sizes) <= 50
+
+
+def test_log_files_are_taken_by_number(spark, monkeypatch):
+    tables = tempfile.mkdtemp(prefix="larder-numbered-")
+    for day in (9, 10, 11, 1):
+        _log(spark, [_view(day, "s", day)]).coalesce(1).write.parquet(f"{tables}/written-{day}")
+        os.makedirs(f"{tables}/website_activity.parquet", exist_ok=True)
+        [part] = [name for name in os.listdir(f"{tables}/written-{day}") if name.endswith(".parquet")]
+        os.link(f"{tables}/written-{day}/{part}", f"{tables}/website_activity.parquet/part-{day}.parquet")
+    spark.createDataFrame([("r", "Soup")], "recipe_id string, recipe_name string").write.parquet(f"{tables}/recipe.parquet")
+    taken, merge = [], clicklog.upsert_daily_report
+
+    def noted(spark, arrived, *more):
+        taken.extend(r["event_id"] for r in arrived.collect())
+        return merge(spark, arrived, *more)
+
+    monkeypatch.setattr(clicklog, "upsert_daily_report", noted)
+    [row] = clicklog.daily_report_upsert(spark, tables, files_per_run=1).collect()
+    assert taken == [1, 9, 10, 11]
+    assert (row["event_day"].day, row["total_sessions"]) == (1, 1)
+
+
 def test_event_is_stored_once_and_counted_once_however_it_is_spelt(spark):
     state = ClickLogState(spark, tempfile.mkdtemp(prefix="larder-spelt-"))
     when = datetime(2024, 3, 1)
