@@ -6,6 +6,7 @@ import tempfile
 from larder.__main__ import main
 from larder.operators.partitions import spread_if_narrow
 from larder.plans.clicklog.events import parse_events
+from larder.session import session_like
 from larder.sources.store import (
     current_snapshot_path,
     intermediate_tables_removed,
@@ -16,6 +17,14 @@ from larder.sources.store import (
 )
 
 
+def test_session_keeps_the_settings_that_are_not_changed(spark):
+    name, share = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.shuffle.partitions")
+    before = spark.conf.get(name)
+    other = session_like(spark, **{name: "5m"})
+    assert (other.conf.get(name), other.conf.get("spark.sql.shuffle.partitions")) == ("5m", share)
+    assert spark.conf.get(name) == before
+
+
 def test_snapshots_never_overwrite_and_latest_wins(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="larder-store-"), "table")
     assert current_snapshot_path(spark, root) is None

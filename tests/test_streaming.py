@@ -160,6 +160,32 @@ def test_log_files_are_taken_by_number(spark, monkeypatch):
     assert (row["event_day"].day, row["total_sessions"]) == (1, 1)
 
 
+@pytest.fixture(scope="module")
+def many_files(spark):
+    """Tables with a log in eighty files, one event each."""
+    tables = tempfile.mkdtemp(prefix="larder-many-")
+    rows = _log(spark, [_view(n, f"s{n}", 1 + n % 4) for n in range(80)]).toArrow()
+    os.makedirs(f"{tables}/website_activity.parquet")
+    for n in range(rows.num_rows):
+        pq.write_table(rows.slice(n, 1), f"{tables}/website_activity.parquet/part-{n}.parquet")
+    spark.createDataFrame([("r", "Soup")], "recipe_id string, recipe_name string").write.parquet(f"{tables}/recipe.parquet")
+    return tables
+
+
+@pytest.mark.parametrize("name", ["daily_session_report_stream", "daily_report_upsert"])
+def test_no_task_reads_much_of_a_stored_log(spark, many_files, monkeypatch, name):
+    tasks, apply = [], ClickLogState.apply
+
+    def noted(state, raw, batch_id):
+        tasks.append(raw.rdd.getNumPartitions())
+        apply(state, raw, batch_id)
+
+    monkeypatch.setattr(ClickLogState, "apply", noted)
+    assert getattr(clicklog, name)(spark, many_files).count() > 0
+    # Spark counts a file as 4 MB at least, so these are 320 MB.
+    assert len(tasks) == 1 and tasks[0] >= 20
+
+
 def test_event_is_stored_once_and_counted_once_however_it_is_spelt(spark):
     state = ClickLogState(spark, tempfile.mkdtemp(prefix="larder-spelt-"))
     when = datetime(2024, 3, 1)
