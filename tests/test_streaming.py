@@ -164,7 +164,8 @@ def test_log_files_are_taken_by_number(spark, monkeypatch):
 def many_files(spark):
     """Tables with a log in eighty files, one event each."""
     tables = tempfile.mkdtemp(prefix="larder-many-")
-    rows = _log(spark, [_view(n, f"s{n}", 1 + n % 4) for n in range(80)]).toArrow()
+    added = 79, "s79", datetime(2024, 3, 1), '{"event": "add_to_cart", "recipe_id": "r"}'
+    rows = _log(spark, [*(_view(n, f"s{n}", 1 + n % 4) for n in range(79)), added]).toArrow()
     os.makedirs(f"{tables}/website_activity.parquet")
     for n in range(rows.num_rows):
         pq.write_table(rows.slice(n, 1), f"{tables}/website_activity.parquet/part-{n}.parquet")
@@ -172,7 +173,7 @@ def many_files(spark):
     return tables
 
 
-@pytest.mark.parametrize("name", ["daily_session_report_stream", "daily_report_upsert"])
+@pytest.mark.parametrize("name", ["daily_session_report_stream", "daily_report_upsert", "abandoned_carts"])
 def test_no_task_reads_much_of_a_stored_log(spark, many_files, monkeypatch, name):
     tasks, apply = [], ClickLogState.apply
 
