@@ -173,7 +173,7 @@ def many_files(spark):
     return tables
 
 
-@pytest.mark.parametrize("name", ["daily_session_report_stream", "daily_report_upsert", "abandoned_carts"])
+@pytest.mark.parametrize("name", ["daily_session_report_stream", "daily_report_upsert", "abandoned_carts", "hourly_event_counts"])
 def test_no_task_reads_much_of_a_stored_log(spark, many_files, monkeypatch, name):
     tasks, apply = [], ClickLogState.apply
 
